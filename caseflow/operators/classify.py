@@ -2,28 +2,24 @@
 
 The objective is ``0.5 * |W|^2 + sum_i w_i * logloss_i`` with balanced class
 weights ``w = N / (K * n_class)`` and unpenalised intercepts: one softmax for
-three or more classes, one logistic model for the second label with two. In
-MLlib terms that is ``regParam = 1 / sum(w)``, ``elasticNetParam = 0`` and
-``standardization = False``; the solver runs distributed over cached
-features, one aggregation per iteration.
-
-Features are built row by row inside the JVM (``CountVectorizerModel`` over
-the frozen vocabulary, ``ElementwiseProduct`` by the IDF, ``Normalizer``), so
-featurising needs no shuffle. The vocabulary and the coefficient table are
-bounded by ``max_features`` times the number of labels.
+three or more classes, one logistic model for the second label with two.
+It is solved by Newton-CG (``operators.logistic``): with a bounded training
+set on the driver, otherwise with one distributed Spark pass per loss,
+gradient or Hessian-vector product. The vocabulary and the coefficient
+table are bounded by ``max_features`` times the number of labels.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from caseflow.functions.text import normalized_label, unigrams_and_bigrams
+from caseflow.functions.text import normalized_label, with_term_bag
+from caseflow.operators import logistic
 from caseflow.operators.features import fit_vocabulary, tfidf_weights
 from caseflow.operators.sampling import stratified_folds, stratified_split
 
@@ -42,7 +38,6 @@ class ClassifierModel:
     labels: list
     vocabulary: DataFrame
     coefficients: DataFrame
-    mllib: object = field(default=None, repr=False)
 
 
 def training_rows(clean: DataFrame, target: str = "intent",
@@ -67,21 +62,6 @@ def _vocab_arrays(vocabulary: DataFrame):
     return [r["term"] for r in rows], [float(r["idf"]) for r in rows]
 
 
-def featurize(df: DataFrame, text: str, vocab_terms: list, idf: list,
-              out: str = "features") -> DataFrame:
-    """Unit-length TF-IDF vectors under a frozen vocabulary, built in the JVM."""
-    tmp = df.withColumn("__terms", unigrams_and_bigrams(text))
-    if not vocab_terms:
-        raise ValueError("empty vocabulary")
-    cv = CountVectorizerModel.from_vocabulary(vocab_terms, inputCol="__terms",
-                                              outputCol="__tf")
-    scaled = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="__tf",
-                                outputCol="__tfidf")
-    norm = Normalizer(p=2.0, inputCol="__tfidf", outputCol=out)
-    return norm.transform(scaled.transform(cv.transform(tmp))).drop(
-        "__terms", "__tf", "__tfidf")
-
-
 def _checked_labels(df: DataFrame, label: str) -> list:
     labels = [r[0] for r in df.select(label).distinct().orderBy(label)
               .limit(MAX_LABELS + 1).collect()]
@@ -92,55 +72,128 @@ def _checked_labels(df: DataFrame, label: str) -> list:
     return labels
 
 
-def fit_on_features(featurized: DataFrame, labels: list, label: str = "label",
-                    max_iter: int = 1000, tol: float = 1e-10):
-    """Fit MLlib logistic regression with the balanced-weight objective."""
-    spark = featurized.sparkSession
+def _arrow_block(batch, vocab_index, idf):
+    """Training rows of an Arrow batch as a CSR block of unit TF-IDF rows."""
+    import pyarrow.compute as pc
+
+    bag = batch.column("bag")
+    lengths = pc.list_value_length(bag).fill_null(0).to_numpy(
+        zero_copy_only=False).astype(np.int64)
+    term_arr, count_arr = bag.flatten().flatten()
+    terms = term_arr.to_numpy(zero_copy_only=False)
+    counts = count_arr.to_numpy(zero_copy_only=False).astype(np.float64)
+    n = len(lengths)
+    rows = np.repeat(np.arange(n), lengths)
+    tid = vocab_index.get_indexer(terms) if len(terms) else np.zeros(0, np.int64)
+    keep = tid >= 0
+    rows, tid, counts = rows[keep], tid[keep], counts[keep]
+    wts = counts * idf[tid]
+    norm = np.sqrt(np.bincount(rows, weights=wts * wts, minlength=n))
+    wts = np.divide(wts, norm[rows], out=np.zeros_like(wts), where=norm[rows] > 0)
+    indptr = np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=n))])
+    y = batch.column("__y").to_numpy(zero_copy_only=False)
+    w = batch.column("__w").to_numpy(zero_copy_only=False)
+    return logistic.Block(indptr, tid, wts, y, w)
+
+
+def _distributed_summer(table: DataFrame, terms: list, idf: list, n_classes: int):
+    """Sums of block results, one Spark pass each, over the cached rows."""
+    spark = table.sparkSession
+    bc = spark.sparkContext.broadcast((terms, np.asarray(idf, dtype=np.float64)))
+    schema = T.StructType([T.StructField("loss", T.DoubleType()),
+                           T.StructField("a", T.ArrayType(T.DoubleType())),
+                           T.StructField("b", T.ArrayType(T.DoubleType()))])
+
+    def summer(kind, W, b, U=None, ub=None):
+        def per_partition(batches):
+            import pandas as pd
+            import pyarrow as pa
+
+            vocab_terms, vocab_idf = bc.value
+            index = pd.Index(vocab_terms)
+            loss, ta, tb = 0.0, np.zeros_like(W), np.zeros_like(b)
+            for batch in batches:
+                if batch.num_rows == 0:
+                    continue
+                blk = _arrow_block(batch, index, vocab_idf)
+                if kind == "grad":
+                    l, ga, gb = logistic.block_loss_grad(blk, W, b, n_classes)
+                    loss += l
+                else:
+                    ga, gb = logistic.block_hess_vec(blk, W, b, U, ub, n_classes)
+                ta += ga
+                tb += gb
+            yield pa.RecordBatch.from_pylist(
+                [{"loss": loss, "a": ta.ravel().tolist(), "b": tb.tolist()}],
+                schema=pa.schema([("loss", pa.float64()),
+                                  ("a", pa.list_(pa.float64())),
+                                  ("b", pa.list_(pa.float64()))]))
+
+        parts = table.mapInArrow(per_partition, schema).collect()
+        ta = np.zeros_like(W)
+        tb = np.zeros_like(b)
+        loss = 0.0
+        for r in parts:
+            loss += r["loss"]
+            ta += np.asarray(r["a"]).reshape(W.shape)
+            tb += np.asarray(r["b"])
+        return (loss, ta, tb) if kind == "grad" else (ta, tb)
+
+    return summer
+
+
+def fit_logistic(train: DataFrame, labels: list, terms: list, idf: list,
+                 text: str = "text", label: str = "label",
+                 max_local_nnz: int = logistic.MAX_LOCAL_NNZ):
+    """Fit the balanced L2 logistic regression; returns ``(W, b)``.
+
+    ``W`` has one row per label (only the second label with two labels).
+    """
+    spark = train.sparkSession
     lab = spark.createDataFrame([(x, i) for i, x in enumerate(labels)],
-                                "label string, __label_idx int")
-    if label != "label":
-        lab = lab.withColumnRenamed("label", label)
-    weights = class_weights(featurized, label).select(label, F.col("weight").alias("__w"))
-    n_rows = featurized.count()
-    data = (featurized.join(F.broadcast(lab), label)
-            .join(F.broadcast(weights), label)
-            .withColumn("__label_idx", F.col("__label_idx").cast("double")))
-    lr = LogisticRegression(
-        featuresCol="features", labelCol="__label_idx", weightCol="__w",
-        regParam=1.0 / float(n_rows), elasticNetParam=0.0, standardization=False,
-        fitIntercept=True, maxIter=max_iter, tol=tol,
-        family="multinomial" if len(labels) > 2 else "binomial")
-    return lr.fit(data)
-
-
-def coefficient_table(spark, mllib_model, labels: list, vocab_terms: list) -> DataFrame:
+                                f"{label} string, __y int")
+    # K rows each: one per label.
+    weights = class_weights(train, label).select(label, F.col("weight").alias("__w"))
+    table = (with_term_bag(train.select(text, label), text, "bag")
+             .join(F.broadcast(lab), label).join(F.broadcast(weights), label)
+             .select("__y", "__w", "bag")).cache()
+    nnz = table.agg(F.sum(F.size("bag"))).collect()[0][0] or 0
+    n_classes = len(labels)
+    if nnz <= max_local_nnz:
+        import pandas as pd
+
+        arrow = table.toArrow()
+        index = pd.Index(terms)
+        idf_arr = np.asarray(idf, dtype=np.float64)
+        blocks = [_arrow_block(batch, index, idf_arr) for batch in arrow.to_batches()
+                  if batch.num_rows]
+        summer = logistic.local_summer(blocks, n_classes)
+    else:
+        summer = _distributed_summer(table, terms, idf, n_classes)
+    W, b = logistic.NewtonCG(summer, n_classes, len(terms)).solve()
+    table.unpersist()
+    return W, b
+
+
+def coefficient_table(spark, W, b, labels: list, vocab_terms: list) -> DataFrame:
     """Coefficients and intercepts of a fitted model as rows (model-sized)."""
+    scored = labels[1:] if len(labels) == 2 else labels
     rows = []
-    if len(labels) == 2:
-        coefs = mllib_model.coefficients.toArray()
-        rows += [(labels[1], t, float(c)) for t, c in zip(vocab_terms, coefs)]
-        rows.append((labels[1], None, float(mllib_model.intercept)))
-    else:
-        mat = mllib_model.coefficientMatrix.toArray()
-        icpt = mllib_model.interceptVector.toArray()
-        icpt = icpt - icpt.mean()
-        for k, lab in enumerate(labels):
-            rows += [(lab, t, float(c)) for t, c in zip(vocab_terms, mat[k])]
-            rows.append((lab, None, float(icpt[k])))
+    for k, lab in enumerate(scored):
+        rows += [(lab, t, float(c)) for t, c in zip(vocab_terms, W[k])]
+        rows.append((lab, None, float(b[k])))
     return spark.createDataFrame(rows, "label string, term string, coef double")
 
 
 def train_classifier(train: DataFrame, vocabulary: DataFrame, text: str = "text",
-                     label: str = "label", max_iter: int = 1000,
-                     tol: float = 1e-10) -> ClassifierModel:
+                     label: str = "label",
+                     max_local_nnz: int = logistic.MAX_LOCAL_NNZ) -> ClassifierModel:
     """Fit on all rows of ``train`` under ``vocabulary``."""
     terms, idf = _vocab_arrays(vocabulary)
-    feats = featurize(train.select(text, label), text, terms, idf).cache()
-    labels = _checked_labels(feats, label)
-    model = fit_on_features(feats, labels, label, max_iter, tol)
-    coefs = coefficient_table(train.sparkSession, model, labels, terms)
-    feats.unpersist()
-    return ClassifierModel(labels, vocabulary, coefs, model)
+    labels = _checked_labels(train, label)
+    W, b = fit_logistic(train, labels, terms, idf, text, label, max_local_nnz)
+    coefs = coefficient_table(train.sparkSession, W, b, labels, terms)
+    return ClassifierModel(labels, vocabulary, coefs)
 
 
 def predict(model: ClassifierModel, df: DataFrame, id_col: str,
@@ -186,55 +239,33 @@ def predict(model: ClassifierModel, df: DataFrame, id_col: str,
     return base.select(id_col, pred.alias(out))
 
 
-def predict_features(mllib_model, feats: DataFrame, labels: list,
-                     out: str = "predicted") -> DataFrame:
-    """Predict rows already featurised with the model's vocabulary (JVM-side)."""
-    arr = F.array(*[F.lit(x) for x in labels])
-    pred = mllib_model.transform(feats)
-    return pred.withColumn(out, F.element_at(arr, F.col("prediction").cast("int") + 1)) \
-        .drop("rawPrediction", "probability", "prediction")
-
-
 def cross_val_predict(rows: DataFrame, vocabulary: DataFrame | None,
                       id_col: str = "query_id", text: str = "text",
                       label: str = "label", k: int = 5, seed: int = 42,
-                      max_features: int = 3000, refit_vocabulary: bool = False,
-                      max_iter: int = 1000, tol: float = 1e-10) -> DataFrame:
+                      max_features: int = 3000,
+                      refit_vocabulary: bool = False) -> DataFrame:
     """One out-of-fold prediction per row: ``(id, label, fold, predicted)``.
 
     By default one vocabulary fitted on all rows is shared by every fold;
     with ``refit_vocabulary`` each fold fits vocabulary, IDF and class weights
     on its training rows only.
     """
-    folded = stratified_folds(rows, label, id_col, k, seed).cache()
+    folded = stratified_folds(rows, label, id_col, k, seed).select(
+        id_col, text, label, "fold").cache()
     n_folds = folded.select(F.max("fold")).collect()[0][0] + 1
+    if not refit_vocabulary and vocabulary is None:
+        vocabulary = fit_vocabulary(rows, id_col, text, max_features).cache()
     parts = []
-    shared = None
-    if not refit_vocabulary:
-        if vocabulary is None:
-            vocabulary = fit_vocabulary(rows, id_col, text, max_features)
-        terms, idf = _vocab_arrays(vocabulary)
-        shared = featurize(folded, text, terms, idf).cache()
     for f in range(n_folds):
-        if refit_vocabulary:
-            train = folded.where(F.col("fold") != f)
-            vocab_f = fit_vocabulary(train.select(id_col, text), id_col, text,
-                                     max_features)
-            terms, idf = _vocab_arrays(vocab_f)
-            feats = featurize(folded, text, terms, idf).cache()
-        else:
-            feats = shared
-        train_f = feats.where(F.col("fold") != f)
-        test_f = feats.where(F.col("fold") == f)
-        fold_labels = _checked_labels(train_f, label)
-        model = fit_on_features(train_f, fold_labels, label, max_iter, tol)
-        pred = predict_features(model, test_f, fold_labels)
-        parts.append(pred.select(id_col, label, "fold", "predicted").cache())
+        train = folded.where(F.col("fold") != f)
+        test = folded.where(F.col("fold") == f)
+        vocab_f = (fit_vocabulary(train.select(id_col, text), id_col, text,
+                                  max_features).cache()
+                   if refit_vocabulary else vocabulary)
+        model = train_classifier(train, vocab_f, text, label)
+        pred = predict(model, test.select(id_col, text), id_col, text, "predicted")
+        parts.append(test.select(id_col, label, "fold").join(pred, id_col).cache())
         parts[-1].count()
-        if refit_vocabulary:
-            feats.unpersist()
-    if shared is not None:
-        shared.unpersist()
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -244,18 +275,15 @@ def cross_val_predict(rows: DataFrame, vocabulary: DataFrame | None,
 def holdout_confusion(rows: DataFrame, vocabulary: DataFrame,
                       id_col: str = "query_id", text: str = "text",
                       label: str = "label", test_size: float = 0.2,
-                      seed: int = 42, max_iter: int = 1000,
-                      tol: float = 1e-10) -> DataFrame:
+                      seed: int = 42) -> DataFrame:
     """Confusion matrix of a model fitted on a stratified train split."""
     from caseflow.operators.metrics import confusion_matrix
 
-    split = stratified_split(rows, label, id_col, test_size, seed)
-    terms, idf = _vocab_arrays(vocabulary)
-    feats = featurize(split, text, terms, idf).cache()
-    train = feats.where(~F.col("is_test"))
-    test = feats.where(F.col("is_test"))
-    labels = _checked_labels(train, label)
-    model = fit_on_features(train, labels, label, max_iter, tol)
-    pred = predict_features(model, test, labels)
+    split = stratified_split(rows, label, id_col, test_size, seed).select(
+        id_col, text, label, "is_test").cache()
+    model = train_classifier(split.where(~F.col("is_test")), vocabulary, text, label)
+    test = split.where(F.col("is_test"))
+    pred = test.select(id_col, label).join(
+        predict(model, test.select(id_col, text), id_col, text, "predicted"), id_col)
     all_labels = rows.select(label).distinct()
     return confusion_matrix(pred, label, "predicted", all_labels)

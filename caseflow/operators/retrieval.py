@@ -75,12 +75,11 @@ def build_index(chunks: DataFrame, max_features: int = 2000) -> KbIndex:
 
 def index_summary(index: KbIndex) -> DataFrame:
     """Chunk titles with the number of vectors and their dimension."""
-    sizes = index.chunks.agg(F.count(F.lit(1)).alias("vectors")).join(
-        index.vocabulary.agg(F.count(F.lit(1)).alias("dim")), how="inner")
-    return index.chunks.select("path", "chunk_pos", "title").join(
-        F.broadcast(sizes), how="inner").select(
-        "path", "chunk_pos", "title", F.col("vectors").cast("long"),
-        F.col("dim").cast("long"))
+    vectors = index.chunks.count()
+    dim = index.vocabulary.count()
+    return index.chunks.select("path", "chunk_pos", "title",
+                               F.lit(vectors).cast("long").alias("vectors"),
+                               F.lit(dim).cast("long").alias("dim"))
 
 
 # --------------------------------------------------------------------------

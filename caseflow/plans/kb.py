@@ -217,3 +217,13 @@ def no_match_messages(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.sum(F.when(F.col("matched").isNull(), 1).otherwise(0))
                  .cast("long").alias("no_match")))
+
+
+# Reference SQL (DuckDB dialect) of the version resolution.
+CURRENT_KB_DOCUMENTS_SQL = """
+SELECT path, file_version_id, updated_at, replace(body, chr(13) || chr(10), chr(10)) AS text
+FROM (SELECT *, row_number() OVER (PARTITION BY path
+                                   ORDER BY updated_at DESC, file_version_id DESC) AS rn
+      FROM kb_files)
+WHERE rn = 1 AND NOT is_deleted
+"""

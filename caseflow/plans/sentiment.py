@@ -120,3 +120,21 @@ def model_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         ["msg_id"]).select("msg_id", F.col("s").alias("v2_sentiment"))
     return v1.join(v2, "msg_id").groupBy("v1_sentiment", "v2_sentiment").agg(
         F.count(F.lit(1)).alias("n"))
+
+
+# Reference SQL (DuckDB dialect) of the model-score mappings.
+_CONFIDENCE = """CASE WHEN score IS NULL THEN NULL WHEN score < 0.65 THEN 'neutral'
+     WHEN label = 'POSITIVE' THEN 'happy' ELSE 'angry' END"""
+
+CONFIDENCE_LABEL_SQL = ("SELECT msg_id, model_version, " + _CONFIDENCE
+                        + " AS sentiment FROM model_scores")
+
+MODEL_VERSION_COMPARISON_SQL = """
+WITH m AS (SELECT msg_id, model_version, """ + _CONFIDENCE + """ AS s
+           FROM model_scores WHERE score IS NOT NULL)
+SELECT a.s AS v1_sentiment, b.s AS v2_sentiment, count(*)::BIGINT AS n
+FROM (SELECT DISTINCT msg_id, s FROM m WHERE model_version = 'sent-small-v1') a
+JOIN (SELECT DISTINCT msg_id, s FROM m WHERE model_version = 'sent-three-v2') b
+  USING (msg_id)
+GROUP BY a.s, b.s
+"""

@@ -41,7 +41,17 @@ def shared_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder")
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder")
+        # A single-machine session has no cluster folder: use a fresh one.
+        import tempfile
+
+        path = tempfile.mkdtemp(prefix="caseflow-")
+        try:
+            spark.conf.set("spark.checkpoint.dir", path)
+        except Exception:
+            pass
     spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")

@@ -99,3 +99,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         return df
     return df.select([df[f.name].cast(f.dataType).alias(f.name)
                       for f in schema.fields])
+
+
+def stream_table(spark: SparkSession, source: str, schema: T.StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a Parquet table as a stream, in file order.
+
+    ``source`` is a folder of Parquet files, or one ``.parquet`` file, in which
+    case its folder is watched for files of that name only.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if source.endswith(".parquet"):
+        folder, name = source.rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(source)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from caseflow.operators.cleaning import dedupe_exact
 from caseflow.session import shared_dir
-from caseflow.sources.tables import RAW_QUERIES, table_path
+from caseflow.sources.tables import RAW_QUERIES, stream_table, table_path
 from caseflow.streaming import snapshots
 
 
@@ -36,10 +36,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: s
 def start(spark: SparkSession, source_path: str, out_dir: str, checkpoint: str,
           max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the stream from a folder (or file) of raw export Parquet."""
-    reader = spark.readStream.schema(RAW_QUERIES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_path)
+    stream = stream_table(spark, source_path, RAW_QUERIES, max_files_per_trigger)
     writer = (stream.writeStream
               .foreachBatch(lambda df, bid: merge_batch(spark, df, bid, out_dir))
               .option("checkpointLocation", checkpoint))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from caseflow.operators import chunking, retrieval
 from caseflow.session import shared_dir
 from caseflow.sources import store
-from caseflow.sources.tables import KB_FILES, table_path
+from caseflow.sources.tables import KB_FILES, stream_table, table_path
 from caseflow.streaming import snapshots
 
 
@@ -46,10 +46,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir:
 
 def start(spark: SparkSession, source_path: str, out_dir: str, checkpoint: str,
           max_files_per_trigger: int | None = None, available_now: bool = True):
-    reader = spark.readStream.schema(KB_FILES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = (reader.parquet(source_path).writeStream
+    stream = stream_table(spark, source_path, KB_FILES, max_files_per_trigger)
+    writer = (stream.writeStream
               .foreachBatch(lambda df, bid: process_batch(spark, df, bid, out_dir))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer

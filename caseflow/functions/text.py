@@ -101,6 +101,17 @@ def with_term_bag(df: DataFrame, text: str, out: str = "bag") -> DataFrame:
     return df.drop(s, flags, starts, terms)
 
 
+def explode_bag(df: DataFrame, *keep: str, bag: str = "bag") -> DataFrame:
+    """One row per bag entry: ``(*keep, term, n)``; empty bags give no rows.
+
+    The outer generator plus a filter above it is deliberate: a plain
+    generator makes Catalyst push a ``size(bag) > 0`` filter below the
+    projections that build the bag, which would compute the bag twice.
+    """
+    return (df.select(*keep, F.inline_outer(bag))
+            .where(F.col("term").isNotNull()))
+
+
 def ascii_words(text) -> Column:
     """Distinct ASCII word runs of the lower-cased text (sentence picking)."""
     return F.array_distinct(F.coalesce(

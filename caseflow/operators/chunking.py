@@ -49,8 +49,9 @@ def _section_title(piece):
 def chunk_sections(docs: DataFrame, skip_prefix: str = "# ",
                    text: str = "text", key: str = "path") -> DataFrame:
     """One titled row per ``## `` section: ``(path, section_pos, title, text)``."""
-    return (docs.select(key, F.posexplode(_section_pieces(F.col(text), skip_prefix))
+    return (docs.select(key, F.posexplode_outer(_section_pieces(F.col(text), skip_prefix))
                         .alias("section_pos", "text"))
+            .where(F.col("text").isNotNull())
             .select(key, F.col("section_pos").cast("int"),
                     _section_title(F.col("text")).alias("title"), "text"))
 
@@ -83,7 +84,8 @@ def chunk_documents(docs: DataFrame, skip_prefix: str = "# ",
     """
     pieces = _section_pieces(F.col(text), skip_prefix)
     chunks = F.flatten(F.transform(pieces, lambda p: _expand(p, split_titles)))
-    return (docs.select(key, F.posexplode(chunks).alias("chunk_pos", "c"))
+    return (docs.select(key, F.posexplode_outer(chunks).alias("chunk_pos", "c"))
+            .where(F.col("c").isNotNull())
             .select(key, F.col("chunk_pos").cast("int"),
                     F.col("c.title").alias("title"), F.col("c.text").alias("text")))
 
@@ -97,7 +99,8 @@ def chunk_subsections(sections: DataFrame,
     """
     expanded = sections.select(
         key, "section_pos",
-        F.posexplode(_expand(F.col("text"), split_titles)).alias("sub_pos", "c"))
+        F.posexplode_outer(_expand(F.col("text"), split_titles)).alias("sub_pos", "c")
+    ).where(F.col("c").isNotNull())
     order = Window.partitionBy(key).orderBy("section_pos", "sub_pos")
     return expanded.select(
         key, (F.row_number().over(order) - 1).cast("int").alias("chunk_pos"),

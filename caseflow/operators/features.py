@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseflow.functions.text import with_term_bag
+from caseflow.functions.text import explode_bag, with_term_bag
 
 
 def term_counts(df: DataFrame, id_col: str, text: str = "text") -> DataFrame:
     """One row per (id, distinct term) with its count in the row."""
     bagged = with_term_bag(df.select(id_col, text), text, "bag")
-    return bagged.select(id_col, F.inline("bag"))
+    return explode_bag(bagged, id_col)
 
 
 def _bagged(df: DataFrame, id_col: str, text: str) -> DataFrame:
@@ -37,9 +37,9 @@ def fit_vocabulary(df: DataFrame, id_col: str, text: str = "text",
     """
     bagged = _bagged(df, id_col, text)
     n_rows = bagged.count()
-    stats = (bagged.select(F.explode("bag").alias("t"))
-             .groupBy(F.col("t.term").alias("term"))
-             .agg(F.sum("t.n").alias("cf"), F.count(F.lit(1)).alias("df")))
+    stats = (explode_bag(bagged)
+             .groupBy("term")
+             .agg(F.sum("n").alias("cf"), F.count(F.lit(1)).alias("df")))
     top = stats.orderBy(F.desc("cf"), F.asc("term")).limit(max_features)
     # At most max_features rows reach this window.
     by_term = Window.orderBy("term")
@@ -64,7 +64,7 @@ def tfidf_weights(df: DataFrame, id_col: str, vocabulary: DataFrame,
     else:
         bagged = with_term_bag(df.select(id_col, text), text, "bag")
     vocab = F.broadcast(vocabulary.select("term", "term_id", "idf"))
-    raw = (bagged.select(id_col, F.inline("bag"))
+    raw = (explode_bag(bagged, id_col)
            .join(vocab, "term")
            .withColumn("__w", F.col("n") * F.col("idf")))
     per_row = Window.partitionBy(id_col)
@@ -109,7 +109,7 @@ def approx_vocabulary(df: DataFrame, id_col: str, text: str = "text",
 
     capacity = int(math.ceil(1.0 / relative_error)) + max_features
     bagged = _bagged(df.select(id_col, text), id_col, text)
-    occurrences = bagged.select(F.inline("bag")).select("term", "n")
+    occurrences = explode_bag(bagged)
     partial = occurrences.mapInPandas(_misra_gries(capacity),
                                       "term string, n long")
     merged = partial.groupBy("term").agg(F.sum("n").alias("n"))

@@ -359,9 +359,9 @@ def sentence_candidates(chunk_text, strip_headings: bool = False):
 
 def split_sentences(chunks: DataFrame, strip_headings: bool = False) -> DataFrame:
     """One row per candidate sentence: ``(path, chunk_pos, sentence_pos, sentence)``."""
-    return chunks.select("path", "chunk_pos", F.posexplode(
+    return chunks.select("path", "chunk_pos", F.posexplode_outer(
         sentence_candidates("text", strip_headings)).alias("sentence_pos", "sentence")
-    ).select("path", "chunk_pos", F.col("sentence_pos").cast("int"), "sentence")
+    ).where(F.col("sentence").isNotNull()).select("path", "chunk_pos", F.col("sentence_pos").cast("int"), "sentence")
 
 
 def best_sentence(query_text, chunk_text, strip_headings: bool = False,

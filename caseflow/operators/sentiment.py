@@ -57,36 +57,47 @@ def sentiment_scores(df: DataFrame, id_col: str, lexicon: DataFrame,
     has_lower = F.coalesce(F.col(text).rlike(r"\p{Ll}"), F.lit(False))
     bangs = F.length(F.col(text)) - F.length(F.regexp_replace(F.col(text), "!", ""))
     quests = F.length(F.col(text)) - F.length(F.regexp_replace(F.col(text), r"\?", ""))
-    base = df.select(
-        id_col, F.posexplode_outer(words).alias("pos", "word"),
-        has_lower.alias("has_lower"),
-        F.coalesce(bangs, F.lit(0)).alias("bangs"),
-        F.coalesce(quests, F.lit(0)).alias("quests"))
+    # Per-message values are computed before the explode: expressions next
+    # to a generator would otherwise run once per word on the whole text.
+    per_msg = df.select(id_col, words.alias("words"), has_lower.alias("has_lower"),
+                        F.coalesce(bangs, F.lit(0)).alias("bangs"),
+                        F.coalesce(quests, F.lit(0)).alias("quests"))
+    base = per_msg.select(id_col, F.posexplode_outer("words").alias("pos", "word"),
+                          "has_lower", "bangs", "quests")
     looked = base.join(lex, F.lower(base["word"]) == lex["term"], "left")
     order = Window.partitionBy(id_col).orderBy("pos")
     whole = Window.partitionBy(id_col)
-
-    v = F.col("value")
+    # Look-back and contrast columns first; each rule step below is its own
+    # column so no expression is repeated inside another.
+    looked = looked.select(
+        id_col, "pos", "word", "kind", "value", "has_lower", "bangs", "quests",
+        *[F.lag("kind", b).over(order).alias(f"__k{b}") for b in (1, 2, 3)],
+        *[F.lag("value", b).over(order).alias(f"__v{b}") for b in (1, 2, 3)],
+        F.min(F.when(F.col("kind") == "contrast", F.col("pos"))).over(whole)
+        .alias("__cpos"),
+        F.min(F.when(F.col("kind") == "contrast", F.col("value"))).over(whole)
+        .alias("__cval"))
     caps = (F.col("word") == F.upper("word")) & (F.col("word") != F.lower("word")) \
         & F.col("has_lower")
-    v = F.when(caps, v + _sign(v) * F.lit(CAPS_BOOST)).otherwise(v)
+    steps = looked.withColumn("__s", F.when(
+        caps, F.col("value") + _sign(F.col("value")) * F.lit(CAPS_BOOST))
+        .otherwise(F.col("value")))
     for back, damp in enumerate(DEGREE_DAMPING, start=1):
-        kind_b = F.lag("kind", back).over(order)
-        val_b = F.lag("value", back).over(order)
-        v = F.when(kind_b == "degree", v + _sign(v) * val_b * F.lit(damp)).otherwise(v)
-    negator = F.coalesce(*[
-        F.when(F.lag("kind", b).over(order) == "negator", F.lag("value", b).over(order))
-        for b in (1, 2, 3)])
-    v = F.when(negator.isNotNull(), v * negator).otherwise(v)
-    contrast_pos = F.min(F.when(F.col("kind") == "contrast", F.col("pos"))).over(whole)
-    contrast_val = F.min(F.when(F.col("kind") == "contrast", F.col("value"))).over(whole)
-    factor = (F.when(contrast_pos.isNull(), F.lit(1.0))
-              .when(F.col("pos") < contrast_pos, F.lit(BEFORE_CONTRAST))
-              .when(F.col("pos") > contrast_pos, contrast_val)
+        steps = steps.withColumn("__s", F.when(
+            F.col(f"__k{back}") == "degree",
+            F.col("__s") + _sign(F.col("__s")) * F.col(f"__v{back}") * F.lit(damp))
+            .otherwise(F.col("__s")))
+    negator = F.coalesce(*[F.when(F.col(f"__k{b}") == "negator", F.col(f"__v{b}"))
+                           for b in (1, 2, 3)])
+    steps = steps.withColumn("__s", F.when(negator.isNotNull(), F.col("__s") * negator)
+                             .otherwise(F.col("__s")))
+    factor = (F.when(F.col("__cpos").isNull(), F.lit(1.0))
+              .when(F.col("pos") < F.col("__cpos"), F.lit(BEFORE_CONTRAST))
+              .when(F.col("pos") > F.col("__cpos"), F.col("__cval"))
               .otherwise(F.lit(1.0)))
-    contrib = looked.select(
+    contrib = steps.select(
         id_col, "bangs", "quests",
-        F.when(F.col("kind") == "valence", v * factor).alias("contrib"))
+        F.when(F.col("kind") == "valence", F.col("__s") * factor).alias("contrib"))
     summed = contrib.groupBy(id_col).agg(
         F.sum("contrib").alias("s"),
         F.count("contrib").alias("valence_words"),

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.functions.text import has_visible_char, with_term_bag
+from caseflow.functions.text import explode_bag, has_visible_char, with_term_bag
 from caseflow.operators import chunking, cleaning, retrieval
 from caseflow.operators.replies import ReplyPhrases, draft_reply as _draft
 from caseflow.plans.labelled import clean_queries
@@ -208,7 +208,7 @@ def no_match_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     msgs = inbound(spark, data_dir).select("msg_id", "channel", "sent_at", "text")
     vocab = kb_index(spark, data_dir).vocabulary.select("term")
     bagged = with_term_bag(msgs, "text", "bag")
-    matched = (bagged.select("msg_id", F.explode("bag.term").alias("term"))
+    matched = (explode_bag(bagged, "msg_id").select("msg_id", "term")
                .join(F.broadcast(vocab), "term", "left_semi")
                .select("msg_id").distinct()
                .withColumn("matched", F.lit(True)))

@@ -14,6 +14,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Text work is CPU-heavy per byte: keep shuffle partitions of small
+    # inputs from being merged into a single task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
 }
 
 

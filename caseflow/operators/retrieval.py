@@ -94,28 +94,32 @@ def _collect_index(index: KbIndex, max_postings: int):
     if n_post > max_postings:
         return None
     chunks = index.chunks.select("path", "chunk_pos", "title").orderBy(
-        "path", "chunk_pos").collect()
+        "path", "chunk_pos").toArrow()
     vocab = index.vocabulary.select("term", "term_id", "idf").orderBy(
-        "term_id").collect()
-    posts = index.weights.select("path", "chunk_pos", "term_id", "weight").collect()
-    pos_of = {(r["path"], r["chunk_pos"]): i for i, r in enumerate(chunks)}
-    n_terms = len(vocab)
-    t_ids = np.fromiter((r["term_id"] for r in posts), dtype=np.int64, count=len(posts))
-    c_idx = np.fromiter((pos_of[(r["path"], r["chunk_pos"])] for r in posts),
-                        dtype=np.int64, count=len(posts))
-    wts = np.fromiter((r["weight"] for r in posts), dtype=np.float64, count=len(posts))
+        "term_id").toArrow()
+    posts = index.weights.select("path", "chunk_pos", "term_id", "weight").toArrow()
+    import pandas as pd
+
+    chunk_keys = pd.MultiIndex.from_arrays(
+        [chunks.column("path").to_pandas(), chunks.column("chunk_pos").to_pandas()])
+    post_keys = pd.MultiIndex.from_arrays(
+        [posts.column("path").to_pandas(), posts.column("chunk_pos").to_pandas()])
+    n_terms = vocab.num_rows
+    t_ids = posts.column("term_id").to_numpy().astype(np.int64)
+    c_idx = chunk_keys.get_indexer(post_keys).astype(np.int64)
+    wts = posts.column("weight").to_numpy().astype(np.float64)
     order = np.lexsort((c_idx, t_ids))
     t_sorted = t_ids[order]
     ptr = np.searchsorted(t_sorted, np.arange(n_terms + 1))
     return {
-        "terms": np.array([r["term"] for r in vocab], dtype=object),
-        "idf": np.array([r["idf"] for r in vocab], dtype=np.float64),
+        "terms": np.asarray(vocab.column("term").to_pylist(), dtype=object),
+        "idf": vocab.column("idf").to_numpy().astype(np.float64),
         "ptr": ptr.astype(np.int64),
         "chunk": c_idx[order],
         "weight": wts[order],
-        "path": np.array([r["path"] for r in chunks], dtype=object),
-        "chunk_pos": np.array([r["chunk_pos"] for r in chunks], dtype=np.int32),
-        "title": np.array([r["title"] for r in chunks], dtype=object),
+        "path": np.asarray(chunks.column("path").to_pylist(), dtype=object),
+        "chunk_pos": chunks.column("chunk_pos").to_numpy().astype(np.int32),
+        "title": np.asarray(chunks.column("title").to_pylist(), dtype=object),
     }
 
 
@@ -372,11 +376,15 @@ def best_sentence(query_text, chunk_text, strip_headings: bool = False,
     """
     q = F.col(query_text) if isinstance(query_text, str) else query_text
     c = F.col(chunk_text) if isinstance(chunk_text, str) else chunk_text
-    qwords = ascii_words(q)
     cands = sentence_candidates(c, strip_headings)
-    scored = F.transform(cands, lambda s, i: F.struct(
-        F.size(F.array_intersect(qwords, ascii_words(s))).alias("overlap"),
-        (-i).alias("neg_pos"), s.alias("sentence")))
+    # The query's words travel beside each candidate, so they are extracted
+    # once per message rather than once per candidate inside the lambda.
+    n = F.size(cands)
+    paired = F.arrays_zip(cands.alias("s"), F.array_repeat(ascii_words(q), n).alias("w"),
+                          F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))).alias("i"))
+    scored = F.transform(F.filter(paired, lambda p: p["s"].isNotNull()), lambda p: F.struct(
+        F.size(F.array_intersect(p["w"], ascii_words(p["s"]))).alias("overlap"),
+        (-p["i"]).alias("neg_pos"), p["s"].alias("sentence")))
     return F.when(F.size(cands) > 0, F.array_max(scored)["sentence"]).otherwise(
         F.substring(c, 1, fallback_chars))
 

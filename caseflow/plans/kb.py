@@ -219,7 +219,7 @@ def no_match_messages(spark: SparkSession, data_dir: str) -> DataFrame:
                  .cast("long").alias("no_match")))
 
 
-# Reference SQL (DuckDB dialect) of the version resolution.
+# Check SQL (DuckDB dialect) of the version resolution.
 CURRENT_KB_DOCUMENTS_SQL = """
 SELECT path, file_version_id, updated_at, replace(body, chr(13) || chr(10), chr(10)) AS text
 FROM (SELECT *, row_number() OVER (PARTITION BY path

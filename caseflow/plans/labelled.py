@@ -149,7 +149,7 @@ def drop_blank_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB dialect, input tables registered as views) for the
+# Check SQL (DuckDB dialect, input tables registered as views) for the
 # jobs whose result plain SQL can state; the tests compare against them.
 
 # Unicode white space, as a regular-expression character class.

@@ -122,7 +122,7 @@ def model_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"))
 
 
-# Reference SQL (DuckDB dialect) of the model-score mappings.
+# Check SQL (DuckDB dialect) of the model-score mappings.
 _CONFIDENCE = """CASE WHEN score IS NULL THEN NULL WHEN score < 0.65 THEN 'neutral'
      WHEN label = 'POSITIVE' THEN 'happy' ELSE 'angry' END"""
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseflow.llm.language import fit_languages, identify_languages
+from caseflow.llm.quality import judge_quality
 from caseflow.llm.repeated_bytes import remove_repeated_bytes
 from caseflow.llm.repeated_windows import remove_repeated_windows
 
@@ -25,3 +27,23 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir).select("doc_id", "text")
     return remove_repeated_bytes(docs).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def _in_fold(parts: int, part: int) -> Column:
+    """Whether a document belongs to the held-out part, by the checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
+
+
+def identify_document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each document's language, learned from three quarters of the labelled ones."""
+    docs = _documents(spark, data_dir)
+    model = fit_languages(docs.where(~_in_fold(4, 2)))
+    found = identify_languages(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", _in_fold(4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by counts of repeats and by its distance from its language."""
+    return judge_quality(_documents(spark, data_dir).select("doc_id", "text", "lang")).drop("lang").select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "class_distance", "word_distance")

@@ -254,7 +254,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, slice_rows: int =
     open_runs = (same.join(mixed, "anchor")
                  .select("anchor", "first.*", slices.alias("slices"), F.pmod(F.xxhash64("whole"), slices).cast("int").alias("slice"))
                  .groupBy("id", "twin").agg(F.collect_list(F.struct("at", "size", "lead", "anchor", "slice", "slices")).alias("runs")))
-    fragments = (keyed.join(open_runs.hint("shuffle_hash"), ["id", "twin"]).select("id", "twin", "text", "runs")
+    fragments = (keyed.join(open_runs.hint("shuffle_hash"), ["id", "twin"]).select("id", "twin", "text", "row", "runs")
                  .mapInArrow(_fragments_of(length), _FRAGMENT_SQL))
     spans = (fragments.repartition("anchor", "slice").sortWithinPartitions("anchor", "slice", "tail")
              .mapInArrow(_sorted_repeats(length), _SPAN_SQL))

@@ -153,7 +153,7 @@ def remove_repeated_windows(docs: DataFrame, base: int = 5) -> DataFrame:
     open_runs = (same.join(mixed, "level2", "left_semi").select("first.*")
                  .groupBy("id", "twin").agg(F.collect_list(F.struct("at", "size")).alias("runs")))
     windows = (keyed.join(open_runs.hint("shuffle_hash"), ["id", "twin"])
-               .select("id", "twin", "text", "runs")
+               .select("id", "twin", "text", "row", "runs")
                .mapInArrow(_windows_of(base), "id long, twin short, at int, hash long, check long"))
     windows = stored(windows)
     earliest = (windows.groupBy("hash", "check").agg(F.min(F.struct("id", "twin", "at")).alias("first"), F.count("*").alias("n"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.llm.language import fit_languages, identify_languages
+from caseflow.llm.near_copies import find_near_copies
 from caseflow.llm.quality import judge_quality
 from caseflow.llm.repeated_bytes import remove_repeated_bytes
 from caseflow.llm.repeated_windows import remove_repeated_windows
@@ -47,3 +48,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(_documents(spark, data_dir).select("doc_id", "text", "lang")).drop("lang").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "class_distance", "word_distance")
+
+
+def near_copy_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share four fifths of their four-word shingles."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    return find_near_copies(docs, words=4, percent=80).select("doc_id", "n_shingles", "component_id", "kept")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.llm.language import fit_languages, identify_languages
+from caseflow.llm.markov import score_texts
 from caseflow.llm.near_copies import find_near_copies
 from caseflow.llm.quality import judge_quality
 from caseflow.llm.repeated_bytes import remove_repeated_bytes
@@ -54,3 +55,10 @@ def near_copy_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents that share four fifths of their four-word shingles."""
     docs = _documents(spark, data_dir).select("doc_id", "text")
     return find_near_copies(docs, words=4, percent=80).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by a hidden Markov model learned from six sevenths of them."""
+    docs = _documents(spark, data_dir).select("doc_id", "text", (~_in_fold(7, 2)).alias("learn"))
+    return score_texts(docs).select(
+        "doc_id", _in_fold(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

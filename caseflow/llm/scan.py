@@ -20,8 +20,8 @@ _BASE = 0x9E3779B97F4A7C15
 _IN_WORD = np.ones(256, bool)
 _IN_WORD[BLANKS] = False
 _AS_IS = np.arange(256, dtype=np.uint8)
-_FOLDED = _AS_IS.copy()
-_FOLDED[65:91] += 32
+FOLDED = _AS_IS.copy()
+FOLDED[65:91] += 32
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -35,7 +35,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 _CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-_FOLDED_CODES = _CODES[_FOLDED]
+_FOLDED_CODES = _CODES[FOLDED]
 
 
 class _Powers:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseflow.llm.edit_fingerprints import fingerprint_texts
 from caseflow.llm.language import fit_languages, identify_languages
 from caseflow.llm.markov import score_texts
 from caseflow.llm.near_copies import find_near_copies
@@ -62,3 +63,8 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir).select("doc_id", "text", (~_in_fold(7, 2)).alias("learn"))
     return score_texts(docs).select(
         "doc_id", _in_fold(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document and its edited text."""
+    return fingerprint_texts(_documents(spark, data_dir).select("doc_id", "text"))

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from caseflow.llm.edit_fingerprints import fingerprint_texts
 from caseflow.llm.language import fit_languages, identify_languages
 from caseflow.llm.markov import score_texts
+from caseflow.llm.mixing import mix_sources, tempered_shares, text_form
 from caseflow.llm.near_copies import find_near_copies
+from caseflow.llm.packing import pack_documents
 from caseflow.llm.quality import judge_quality
 from caseflow.llm.repeated_bytes import remove_repeated_bytes
 from caseflow.llm.repeated_windows import remove_repeated_windows
+from caseflow.llm.tables import stored
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +71,24 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint every document and its edited text."""
     return fingerprint_texts(_documents(spark, data_dir).select("doc_id", "text"))
+
+
+def pack_document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack every document into sequences of 4,096 words."""
+    docs = _documents(spark, data_dir).select("doc_id", "text", "source")
+    return pack_documents(docs).select("doc_id", "source", "shard", "sequence", "piece", "first_word", "n_words")
+
+
+def mix_documents(docs: DataFrame) -> DataFrame:
+    """Level sources and languages half-way, keep the shares of text forms, and draw the documents."""
+    counted = docs.withColumn("n_tokens", F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long"))
+    counted = stored(counted.select(*[F.col(f"`{c}`") for c in docs.columns if c != "text"], "n_tokens",
+                                    F.coalesce(text_form(F.col("text")), F.lit("note")).alias("topic")))
+    targets = {c: tempered_shares(counted, c, power) for c, power in (("source", 0.5), ("lang", 0.5), ("topic", 1.0))}
+    return mix_sources(counted, targets)
+
+
+def mix_document_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its probability in the mix, and draw."""
+    return mix_documents(_documents(spark, data_dir)).select(
+        "doc_id", "source", "lang", "topic", "n_tokens", "probability", "kept")

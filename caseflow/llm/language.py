@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.llm import scan
+from caseflow.llm.tables import shared_value
 
 UNKNOWN = "und"
 #: Long texts are parsed in pieces of so many bytes; each begins a new phrase.
@@ -149,10 +150,10 @@ def identify_languages(docs: DataFrame, model: PhraseModel) -> DataFrame:
     is null or has no letter gets ``und`` and 0, as does every text if no
     language was learned.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    sent = shared_value(docs.sparkSession, model)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = sent.value
+        known = sent()
         for batch in batches:
             best, margin = [np.zeros(0, np.int64)], [np.zeros(0)]
             for _, data, offsets in scan.slabs(batch["text"], 4 * scan.SLAB_BYTES):

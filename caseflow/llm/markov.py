@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.llm import scan
-from caseflow.llm.tables import stored
+from caseflow.llm.tables import shared_value, stored
 
 STATES = 8
 #: Words with a class of their own, and classes that the other words share.
@@ -88,7 +88,7 @@ def _encode(sent):
     """Texts as class sequences, with what is known of their words' probabilities; unlisted words are named."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words: Words = sent.value
+        words: Words = sent()
         below = np.log10(words.total + words.distinct + 1)
         for batch in batches:
             for row, data, offsets in scan.slabs(batch["text"]):
@@ -172,7 +172,7 @@ def expected_counts(chain: Chain, classes: np.ndarray, begin: np.ndarray, size:
 
 def _learn(sent):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chain: Chain = sent.value
+        chain: Chain = sent()
         total = np.zeros((len(chain.emit) + STATES + 1, STATES))
         for batch in batches:
             for _, data, offsets in scan.slabs(batch["classes"]):
@@ -201,7 +201,7 @@ def train_chain(encoded: DataFrame) -> Chain:
         chain = Chain(*(x.astype(np.float32) for x in (start / start.sum(), move / move.sum(1, keepdims=True), emit / emit.sum(0))))
         if k == PASSES:
             return chain
-        sent = encoded.sparkSession.sparkContext.broadcast(chain)
+        sent = shared_value(encoded.sparkSession, chain)
         sums = (encoded.select("classes").mapInArrow(_learn(sent), "line long, " + ", ".join(f"{c} double" for c in columns))
                 .groupBy("line").agg(*[F.sum(c).alias(c) for c in columns]).toArrow())
         if not k and sums.num_rows:  # the first emissions are the corpus counts, unevenly spread over the states
@@ -216,10 +216,11 @@ def train_chain(encoded: DataFrame) -> Chain:
 
 def _score(sent):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chain: Chain = sent()
         for batch in batches:
             score = [np.zeros(0)]
             for _, data, offsets in scan.slabs(batch["classes"], 8 * scan.SLAB_BYTES):
-                score.append(log_likelihood(sent.value, data.view(np.uint16), offsets // 2))
+                score.append(log_likelihood(chain, data.view(np.uint16), offsets // 2))
             yield batch.drop_columns(["classes"]).append_column("chain", pa.array(np.concatenate(score)))
 
     return read
@@ -242,12 +243,12 @@ def score_texts(docs: DataFrame, learn: str = "learn") -> DataFrame:
     keyed = docs.select(row.alias("row"), F.monotonically_increasing_id().alias("key"), F.coalesce(F.col(learn), F.lit(False)).alias("learn"), "text")
     kinds = keyed.schema["row"].dataType.simpleString()
     facts = f"row {kinds}, key long, learn boolean, n_tokens long, n_listed long, base double, within double"
-    encoded = stored(keyed.mapInArrow(_encode(spark.sparkContext.broadcast(words)), f"{facts}, classes binary, unlisted array<long>"))
+    encoded = stored(keyed.mapInArrow(_encode(shared_value(spark, words)), f"{facts}, classes binary, unlisted array<long>"))
 
     unlisted = encoded.select("key", F.explode("unlisted").alias("word")).groupBy("key", "word").agg(F.count("*").alias("times"))
     found = (unlisted.join(counts, "word").groupBy("key")
              .agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("log")))
-    sent = spark.sparkContext.broadcast(train_chain(encoded.where("learn")))
+    sent = shared_value(spark, train_chain(encoded.where("learn")))
     scored = encoded.drop("unlisted").mapInArrow(_score(sent), f"{facts}, chain double")
     log = F.coalesce("log", F.lit(0.0))
     return scored.join(found, "key", "left").select(

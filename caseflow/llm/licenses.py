@@ -70,17 +70,20 @@ def match_notices(files: DataFrame) -> DataFrame:
     weights = F.broadcast(files.sparkSession.createDataFrame(rows, "notice int, license string, word string, weight double"))
 
     marked = r"(?i)\b(" + "|".join(markers) + r")\b"
-    lines = (files.where(F.col("text").rlike(marked)).select("path", F.posexplode(F.filter(F.split("text", "\n"), lambda x: x.rlike(marked))).alias("line", "text"))
-             .select("path", "line", F.explode(_terms(F.col("text"))).alias("word")))
-    counts = lines.groupBy("path", "line", "word").agg(F.count("*").alias("n"))
+    lines = stored(files.where(F.col("text").rlike(marked))
+                   .select("path", F.explode(F.filter(F.split("text", "\n"), lambda x: x.rlike(marked))).alias("line")).distinct())
+    # A notice stands in many files; each wording is compared once.
+    words_of = lines.select("line").distinct().select("line", F.explode(_terms(F.col("line"))).alias("word"))
+    counts = words_of.groupBy("line", "word").agg(F.count("*").alias("n"))
     rare = reduce(lambda c, w: c.when(F.col("word") == w, F.lit(idf[w])), words, F.when(F.lit(False), F.lit(0.0)))
     values = counts.withColumn("value", F.col("n") * rare.otherwise(F.lit(max(idf.values()))))
-    length = values.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
-    dots = values.join(weights, "word").groupBy("path", "line", "notice", "license").agg(F.sum(F.col("value") * F.col("weight")).alias("dot"))
+    length = values.groupBy("line").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
+    dots = values.join(weights, "word").groupBy("line", "notice", "license").agg(F.sum(F.col("value") * F.col("weight")).alias("dot"))
     cosine = F.round(F.col("dot") / F.col("length"), 9)
-    best = F.max(F.struct(cosine.alias("cosine"), (-F.col("notice")).alias("first"), "license")).alias("best")
-    return (dots.join(length, ["path", "line"]).where(cosine >= MIN_COSINE).groupBy("path").agg(best)
-            .select("path", "best.license", "best.cosine"))
+    best = F.max(F.struct("cosine", (-F.col("notice")).alias("first"), "license")).alias("best")
+    matched = (dots.join(length, "line").withColumn("cosine", cosine).where(F.col("cosine") >= MIN_COSINE)
+               .groupBy("line").agg(best))
+    return lines.join(matched, "line").groupBy("path").agg(F.max("best").alias("best")).select("path", "best.license", "best.cosine")
 
 
 def scan_licenses(files: DataFrame) -> DataFrame:

@@ -25,6 +25,12 @@ def col_of(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def utc_day(timestamp) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    days = F.floor(F.unix_micros(col_of(timestamp)) / F.lit(86_400_000_000))
+    return F.date_add(F.lit("1970-01-01").cast("date"), days.cast("int"))
+
+
 def has_visible_char(text) -> Column:
     """True when the text holds a character that is not Unicode white space.
 

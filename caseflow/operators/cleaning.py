@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caseflow.functions.text import (fold_text, has_visible_char,
-                                     normalized_label)
+from caseflow.functions.text import fold_text, has_visible_char, normalized_label, utc_day
 
 
 def dedupe_exact(df: DataFrame, key: str = "text",
@@ -149,6 +148,6 @@ def encode_labels(df: DataFrame, label: str = "intent") -> DataFrame:
 def approx_distinct_per_day(raw: DataFrame, ts: str = "created_at",
                             text: str = "text", rsd: float = 0.01) -> DataFrame:
     """Per UTC day: exact rows and a HyperLogLog++ estimate of distinct texts."""
-    return (raw.groupBy(F.to_date(ts).alias("day"))
+    return (raw.groupBy(utc_day(ts).alias("day"))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.approx_count_distinct(text, rsd).alias("distinct_texts")))

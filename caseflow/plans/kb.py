@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.functions.text import explode_bag, has_visible_char, with_term_bag
+from caseflow.functions.text import explode_bag, has_visible_char, utc_day, with_term_bag
 from caseflow.operators import chunking, cleaning, retrieval
 from caseflow.operators.replies import ReplyPhrases, draft_reply as _draft
 from caseflow.plans.labelled import clean_queries
@@ -213,7 +213,7 @@ def no_match_messages(spark: SparkSession, data_dir: str) -> DataFrame:
                .select("msg_id").distinct()
                .withColumn("matched", F.lit(True)))
     return (msgs.join(matched, "msg_id", "left")
-            .groupBy(F.to_date("sent_at").alias("day"), "channel")
+            .groupBy(utc_day("sent_at").alias("day"), "channel")
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.sum(F.when(F.col("matched").isNull(), 1).otherwise(0))
                  .cast("long").alias("no_match")))

@@ -10,10 +10,12 @@ Timestamps keep microseconds. Reading uses a declared schema and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Nulls are written as \N (the common CSV convention), so that a null and an
-# empty string stay apart; a text that is exactly \N reads back as null.
+# empty string stay apart. A text that begins with a backslash gets one more,
+# which reading takes away, so no text looks like the marker.
 NULL_MARKER = "\\N"
 TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -32,9 +34,17 @@ _OPTIONS = {
 }
 
 
+def _texts(df: DataFrame, change) -> DataFrame:
+    """Change the string values that begin with a backslash."""
+    names = [f.name for f in df.schema if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: F.when(F.startswith(F.col(f"`{c}`"), F.lit("\\")), change(F.col(f"`{c}`")))
+                           .otherwise(F.col(f"`{c}`")) for c in names})
+
+
 def write_messages(df: DataFrame, path: str) -> None:
     """Write ``df`` as a folder of CSV files with a header line."""
-    (df.write.mode("overwrite").options(**_OPTIONS).csv(path))
+    escaped = _texts(df, lambda text: F.concat(F.lit("\\"), text))
+    (escaped.write.mode("overwrite").options(**_OPTIONS).csv(path))
 
 
 def read_messages(spark: SparkSession, path: str,
@@ -44,6 +54,7 @@ def read_messages(spark: SparkSession, path: str,
     for key in ("quoteAll", "lineSep"):
         opts.pop(key)
     opts["emptyValue"] = ""
-    return (spark.read.schema(schema).options(**opts)
+    rows = (spark.read.schema(schema).options(**opts)
             .option("multiLine", "true").option("mode", "FAILFAST")
             .option("enforceSchema", "true").csv(path))
+    return _texts(rows, lambda text: F.substring(text, F.lit(2), F.length(text)))

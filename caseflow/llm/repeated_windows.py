@@ -155,7 +155,6 @@ def remove_repeated_windows(docs: DataFrame, base: int = 5) -> DataFrame:
     windows = (keyed.join(open_runs.hint("shuffle_hash"), ["id", "twin"])
                .select("id", "twin", "text", "row", "runs")
                .mapInArrow(_windows_of(base), "id long, twin short, at int, hash long, check long"))
-    windows = stored(windows)
     earliest = (windows.groupBy("hash", "check").agg(F.min(F.struct("id", "twin", "at")).alias("first"), F.count("*").alias("n"))
                 .where("n > 1"))
     later = (windows.join(earliest, ["hash", "check"]).where(F.struct("id", "twin", "at") != F.col("first"))

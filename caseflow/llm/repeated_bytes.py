@@ -207,28 +207,34 @@ def _sorted_repeats(length: int):
     return read
 
 
-def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = batch["text"].cast(pa.binary())
-        rows = []
-        for k, spans in enumerate(batch["spans"].to_pylist()):
-            text = texts[k].as_py() or b""
-            kept, end, n_spans, started = [], 0, 0, False
-            for s in sorted(spans or (), key=lambda s: s["start"]):
-                if s["start"] > end or not started:
-                    kept.append(text[end : s["start"]])
-                    n_spans += 1
-                started, end = True, max(end, s["end"])
-            kept.append(text[end:])
-            left = b"".join(kept)
-            rows.append((len(text), len(text) - len(left), n_spans, left))
-        long = pa.int64()
-        yield pa.RecordBatch.from_arrays(
-            [batch["row"], *(pa.array([r[i] for r in rows], kind) for i, kind in enumerate((long, long, long, pa.binary())))],
-            ["row", "n_bytes", "n_removed", "n_spans", "kept"])
-
-
-def remove_repeated_bytes(docs: DataFrame, length: int = 400, slice_rows: int = 16384) -> DataFrame:
+def _without(whole_characters: bool):
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch["text"].cast(pa.binary())
+            rows = []
+            for k, spans in enumerate(batch["spans"].to_pylist()):
+                text = texts[k].as_py() or b""
+                kept, end, n_spans, started = [], 0, 0, False
+                for s in sorted(spans or (), key=lambda s: s["start"]):
+                    if s["start"] > end or not started:
+                        kept.append(text[end : s["start"]])
+                        n_spans += 1
+                    started, end = True, max(end, s["end"])
+                kept.append(text[end:])
+                if whole_characters and n_spans:
+                    kept = [piece.decode("utf-8", "ignore").encode() for piece in kept]
+                left = b"".join(kept)
+                rows.append((len(text), len(text) - len(left), n_spans, left))
+            long = pa.int64()
+            yield pa.RecordBatch.from_arrays(
+                [batch["row"], *(pa.array([r[i] for r in rows], kind) for i, kind in enumerate((long, long, long, pa.binary())))],
+                ["row", "n_bytes", "n_removed", "n_spans", "kept"])
+
+    return read
+
+
+def remove_repeated_bytes(docs: DataFrame, length: int = 400, slice_rows: int = 16384,
+                          whole_characters: bool = False) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts anywhere else.
 
     Texts are read as UTF-8; a string never crosses a document, may overlap
@@ -239,6 +245,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, slice_rows: int =
     ``n_removed``, ``n_spans`` (unbroken removed stretches) and ``kept`` (the
     other bytes, joined). A null text counts as empty. A row that is there
     twice, id and text alike, is two documents, each a copy of the other.
+
+    A cut may split a character. With ``whole_characters`` the rest of it goes
+    too, so that ``kept`` is valid text again.
     """
     others = [c for c in docs.columns if c != "text"]
     keyed = docs.select(*place_columns(), F.col("text"), F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"))
@@ -266,5 +275,5 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, slice_rows: int =
     by_doc = copied.unionByName(sorted_out).groupBy("id", "twin").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     kinds = ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
     return (keyed.join(by_doc.hint("shuffle_hash"), ["id", "twin"], "left").select("row", "text", "spans")
-            .mapInArrow(_without, f"row struct<{kinds}>, n_bytes long, n_removed long, n_spans long, kept binary")
+            .mapInArrow(_without(whole_characters), f"row struct<{kinds}>, n_bytes long, n_removed long, n_spans long, kept binary")
             .select("row.*", "n_bytes", "n_removed", "n_spans", "kept"))

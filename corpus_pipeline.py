@@ -33,12 +33,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut strings of 400 bytes that stand elsewhere too; documents with nothing left go.
-
-    A cut may split a character; the broken bytes at its edges go as well.
-    """
-    text = F.expr("replace(decode(kept, 'UTF-8'), '�', '')")
-    left = remove_repeated_bytes(docs).withColumn("text", F.when(F.col("n_removed") == 0, F.col("kept").cast("string")).otherwise(text))
+    """Cut strings of 400 bytes that stand elsewhere too; documents with nothing left go."""
+    left = remove_repeated_bytes(docs, whole_characters=True).withColumn("text", F.col("kept").cast("string"))
     return left.where(F.length(F.trim("text")) > 0).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -57,6 +57,14 @@ def test_repeated_bytes(docs, slice_rows):
     assert got == brute_bytes({k + 1: (t or "").encode() for k, t in enumerate(odd_texts())}, 100)
 
 
+def test_cuts_leave_whole_characters(spark):
+    # é and è begin with the same byte, which belongs to the repeated string; � is a character of the text itself.
+    shared = made_up(6, 60)
+    docs = spark.createDataFrame([(1, f"{shared}é one �"), (2, f"{shared}è two"), (3, "é �")], "doc_id long, text string")
+    got = {r["doc_id"]: bytes(r["kept"]).decode() for r in remove_repeated_bytes(docs, 100, whole_characters=True).collect()}
+    assert got == {1: " one �", 2: " two", 3: "é �"}
+
+
 def test_repeated_windows(docs):
     seen, want = set(), {}
     for k, t in enumerate(odd_texts()):

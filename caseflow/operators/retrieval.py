@@ -309,19 +309,21 @@ def search_depth(top_k, n_chunks: int):
 def retrieve_context(messages: DataFrame, index: KbIndex, rules: DataFrame,
                      id_col: str = "msg_id", text: str = "text",
                      intent: str = "intent", top_k="top_k",
-                     default_top_k: int = 2, max_top_k: int = 5,
+                     default_top_k: int = 2,
                      amount: float = 0.03, strategy: str = "auto",
                      with_text: bool = True) -> DataFrame:
     """Over-fetch candidates, boost by intent, rerank and keep ``top_k``.
 
-    ``top_k`` is a column name (null means ``default_top_k``) or an int. Only
+    ``top_k`` is a column name (null means ``default_top_k``) or an int; the
+    search goes as deep as the message that asks for most needs. Only
     the over-fetched candidates are boosted; the rerank is stable, ordering by
     boosted score rounded to 9 places and then candidate rank.
     """
     n_chunks = index.chunks.count()
     if isinstance(top_k, str) and top_k in messages.columns:
         tk = F.coalesce(F.col(top_k), F.lit(default_top_k))
-        depth_max = min(n_chunks, max(3 * max_top_k, 6))
+        deepest = messages.agg(F.max(tk)).first()[0] or default_top_k
+        depth_max = min(n_chunks, max(3 * deepest, 6))
     else:
         tk = F.lit(int(top_k) if not isinstance(top_k, str) else default_top_k)
         depth_max = min(n_chunks, max(3 * int(top_k if not isinstance(top_k, str)

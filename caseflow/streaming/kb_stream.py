@@ -57,10 +57,11 @@ def start(spark: SparkSession, source_path: str, out_dir: str, checkpoint: str,
 def current_index(spark: SparkSession, out_dir: str) -> retrieval.KbIndex:
     """The index of the newest processed batch."""
     root = f"{out_dir}/index"
-    fs_versions = snapshots.versions(spark, f"{out_dir}/versions")
-    if not fs_versions:
+    # The weights are the last table of an index to be written.
+    complete = snapshots.versions(spark, root, "weights/_SUCCESS")
+    if not complete:
         raise RuntimeError("no batch processed yet")
-    return store.load_index(spark, snapshots.version_path(root, fs_versions[-1]))
+    return store.load_index(spark, snapshots.version_path(root, complete[-1]))
 
 
 def incremental_kb_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,8 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """Complete versions below ``root``, in increasing order."""
+def versions(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> list[int]:
+    """Complete versions below ``root`` (those that hold ``marker``), in increasing order."""
     fs, path = _fs(spark, root)
     if not fs.exists(path):
         return []
@@ -27,8 +27,7 @@ def versions(spark: SparkSession, root: str) -> list[int]:
     for status in fs.listStatus(path):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("v="):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), marker)):
                 out.append(int(name[2:]))
     return sorted(out)
 

@@ -49,3 +49,15 @@ def test_candidate_depth(spark):
     depth = spark.createDataFrame([(k,) for k in range(1, 6)], "k int").select(
         retrieval.search_depth(F.col("k"), 14).alias("d"))
     assert [r.d for r in depth.collect()] == [6, 6, 9, 12, 14]
+
+
+def test_context_is_as_deep_as_the_largest_top_k(spark):
+    index = _index(spark, [f"alpha word{i}" for i in range(30)])
+    msgs = spark.createDataFrame([(1, "alpha", "x", 7), (2, "alpha", "x", None)],
+                                 "msg_id long, text string, intent string, top_k int")
+    # The rule names the last candidate of message 1: chunk 21 of 3 * 7.
+    rules = spark.createDataFrame([("x", "T20")], "intent string, title string")
+    got = retrieval.retrieve_context(msgs, index, rules, amount=1.0).collect()
+    titles = {m: [r["title"] for r in sorted(got, key=lambda r: r["rank"]) if r["msg_id"] == m]
+              for m in (1, 2)}
+    assert titles == {1: ["T20", "T0", "T1", "T2", "T3", "T4", "T5"], 2: ["T0", "T1"]}

@@ -16,6 +16,9 @@ from caseflow.llm.repeated_bytes import remove_repeated_bytes
 from caseflow.llm.repeated_windows import remove_repeated_windows
 from caseflow.llm.tables import stored
 
+#: Part of the corpus's tokens that the mix keeps.
+MIX_PART = 0.5
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
@@ -85,7 +88,8 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     counted = stored(counted.select(*[F.col(f"`{c}`") for c in docs.columns if c != "text"], "n_tokens",
                                     F.coalesce(text_form(F.col("text")), F.lit("note")).alias("topic")))
     targets = {c: tempered_shares(counted, c, power) for c, power in (("source", 0.5), ("lang", 0.5), ("topic", 1.0))}
-    return mix_sources(counted, targets)
+    total = counted.agg(F.sum("n_tokens")).first()[0] or 0
+    return mix_sources(counted, targets, tokens=MIX_PART * total)
 
 
 def mix_document_sources(spark: SparkSession, data_dir: str) -> DataFrame:

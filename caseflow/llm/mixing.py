@@ -3,8 +3,9 @@
 The corpus is summed to cells, one for each combination of source, language and
 topic. Their token weights are raked: scaled to the wanted share of every
 source, then of every language, then of every topic, again and again until all
-three fit. A document is then kept with a probability in proportion to its
-cell's weight per token, so the kept tokens have the wanted shares.
+three fit, and then to the wanted number of tokens. A cell that has fewer tokens
+than its part stays whole, and the others are raked again to what is left. A
+document is kept with its cell's weight per token as probability.
 
 Only built-in Spark functions are used; documents are read, not shuffled.
 """
@@ -64,21 +65,51 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
         before = off
 
 
-def mix_sources(docs: DataFrame, targets: dict[str, DataFrame], seed: int = 1) -> DataFrame:
+def fill(cells: DataFrame, targets: dict[str, DataFrame], wanted: float) -> DataFrame:
+    """Rake ``weight`` to ``wanted`` tokens in all, with no cell above its own ``tokens``.
+
+    What a short cell lacks goes to the other cells of its source, language and
+    topic; where all cells of a value are short, it goes to the other values in
+    proportion to their shares.
+    """
+    cells = cells.withColumn("whole", F.lit(False))
+    columns = cells.columns
+    while True:
+        cells = rake(cells, targets).select(*[F.col(f"`{c}`") for c in columns])
+        size = cells.agg(F.sum(F.when(F.col("whole"), F.col("tokens")).otherwise(0.0)).alias("whole"), F.sum("weight").alias("free")).first()
+        scale = max(0.0, wanted - (size["whole"] or 0.0)) / size["free"] if size["free"] else 0.0
+        cells = cells.withColumn("weight", F.col("weight") * scale)
+        short = F.col("weight") > F.col("tokens") * (1 + TOLERANCE)
+        if cells.where(short).isEmpty():
+            return cells.withColumn("weight", F.when(F.col("whole"), F.col("tokens")).otherwise(F.least("weight", "tokens"))).drop("whole")
+        left = F.sum(F.col("weight") - F.when(short, F.col("tokens")).otherwise(0.0))
+        for column in targets:
+            open_values = (cells.groupBy(F.col(column).alias("value")).agg(left.alias("left"), F.max((F.col("weight") > 0) & ~short).alias("open"))
+                           .where("open").select("value", "left"))
+            total = F.broadcast(open_values.agg(F.sum("left").alias("total")))  # one row
+            targets = targets | {column: open_values.join(total).select("value", (F.col("left") / F.col("total")).alias("share"))}
+        cells = cells.withColumn("whole", F.col("whole") | short).withColumn("weight", F.when(F.col("whole"), 0.0).otherwise(F.col("weight")))
+
+
+def mix_sources(docs: DataFrame, targets: dict[str, DataFrame], seed: int = 1, tokens: float | None = None) -> DataFrame:
     """Choose documents so that their tokens have the target shares.
 
     ``docs`` has doc_id, n_tokens and the target columns. Returns the
-    columns of ``docs`` and ``probability`` and ``kept``. Probabilities are as
-    large as they can be with none above 1. The draw depends on seed and id
+    columns of ``docs`` and ``probability`` and ``kept``. The kept documents
+    have about ``tokens`` tokens in all; where there are too few for a share,
+    all are kept (see ``fill``). Without ``tokens`` the shares are exact, and
+    the scarcest cell decides how much is kept. The draw depends on seed and id
     alone, so it is the same in every run. Documents without tokens weigh
     nothing: their probability is that of their cell, or 0 if that is empty.
     """
     columns = list(targets)
     counts = docs.groupBy(*[F.col(f"`{c}`") for c in columns]).agg(F.sum("n_tokens").cast("double").alias("tokens")).withColumn("weight", F.col("tokens"))
+    cells = rake(counts, targets) if tokens is None else fill(counts, targets, tokens)
     ratio = F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(0.0)
-    cells = rake(counts, targets).select(*[F.col(c).alias(f"cell_{k}") for k, c in enumerate(columns)], ratio.alias("ratio"))
-    most = F.broadcast(cells.agg(F.max("ratio").alias("most")))  # one row
-    cells = cells.join(most).withColumn("probability", F.when(F.col("most") > 0, F.col("ratio") / F.col("most")).otherwise(0.0)).drop("ratio", "most")
+    cells = cells.select(*[F.col(c).alias(f"cell_{k}") for k, c in enumerate(columns)], ratio.alias("probability"))
+    if tokens is None:
+        most = F.broadcast(cells.agg(F.max("probability").alias("most")))  # one row
+        cells = cells.join(most).withColumn("probability", F.when(F.col("most") > 0, F.col("probability") / F.col("most")).otherwise(0.0)).drop("most")
     same = reduce(lambda a, b: a & b, [docs[c].eqNullSafe(cells[f"cell_{k}"]) for k, c in enumerate(columns)])
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(1 << 40)) / float(1 << 40)
     return (docs.join(cells, same, "left").drop(*[f"cell_{k}" for k in range(len(columns))])

@@ -123,6 +123,19 @@ def test_mix_has_the_target_shares(spark):
     assert mixed.where("kept").agg(F.sum("n_tokens")).first()[0] == pytest.approx(total, rel=0.1)
 
 
+def test_a_tiny_source_does_not_shrink_the_mix(spark):
+    draw = random.Random(4)
+    rows = [(k, draw.choice("aaab"), draw.choice("xy"), 50) for k in range(2000)] + [(2000, "rare", "x", 50)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, n_tokens long")
+    targets = {"source": {"a": 0.6, "b": 0.3, "rare": 0.1}, "lang": {"x": 0.5, "y": 0.5}}
+    mixed = mix_sources(docs, {c: spark.createDataFrame(list(t.items()), "value string, share double") for c, t in targets.items()}, tokens=50_000)
+    expected = F.sum(F.col("n_tokens") * F.col("probability"))
+    by_source, by_lang = ({r[0]: r[1] for r in mixed.groupBy(c).agg(expected).collect()} for c in ("source", "lang"))
+    assert by_lang == pytest.approx({"x": 25_000, "y": 25_000}, rel=1e-4)
+    assert by_source["rare"] == 50 and by_source["a"] + by_source["b"] == pytest.approx(49_950, rel=1e-4)
+    assert mixed.agg(F.max("probability")).first()[0] <= 1
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/x/COPYING", "Licensed under CC BY-NC 4.0."), ("a/x/y/z.py", "code"),
              ("a/b/c.py", "code"), ("a/own.py", "some code\nLicensed under the Apache License, Version 2.0."), ("b/c.py", "under the version"),

@@ -8,6 +8,7 @@ stay, with the columns of ``docs``.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +41,10 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Draw documents so that sources and languages have their target shares."""
-    kept = mix_documents(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    kept = mix_documents(docs).where("kept")
+    # An id can be missing or there twice, so the other columns have to agree too.
+    same = reduce(lambda a, b: a & b, [docs[c].eqNullSafe(kept[c]) for c in docs.columns if c != "text"])
+    return docs.join(kept, same, "left_semi")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

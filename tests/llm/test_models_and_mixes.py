@@ -11,7 +11,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from caseflow.llm.edit_fingerprints import fingerprint_texts
+from caseflow.llm.jobs import mix_documents
 from caseflow.llm.language import fit_languages, identify_languages
 from caseflow.llm.licenses import scan_licenses
 from caseflow.llm.markov import Chain, expected_counts, log_likelihood, score_texts
@@ -136,6 +138,14 @@ def test_a_tiny_source_does_not_shrink_the_mix(spark):
     assert mixed.agg(F.max("probability")).first()[0] <= 1
 
 
+def test_the_mix_stage_keeps_documents_without_an_id(spark):
+    rows = [(k if k % 2 else None, made_up(k, 60), "aa", "s", k) for k in range(40)]
+    docs = spark.createDataFrame(rows + [(None, made_up(99, 5), "aa", "rare", 99)], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = {r["n_chars"] for r in corpus_pipeline.mix(spark, docs, "").collect()}
+    drawn = {r["n_chars"] for r in mix_documents(docs).where("kept").collect()}
+    assert kept == drawn and 99 in kept
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/x/COPYING", "Licensed under CC BY-NC 4.0."), ("a/x/y/z.py", "code"),
              ("a/b/c.py", "code"), ("a/own.py", "some code\nLicensed under the Apache License, Version 2.0."), ("b/c.py", "under the version"),

@@ -34,8 +34,6 @@ NOTICES = [
 ]
 #: Least cosine of a line with a notice.
 MIN_COSINE = 0.7
-#: A line is looked at if it has a notice word found in at most this share of files.
-MARKER_SHARE = 0.1
 
 _LICENSE_FILE = r"(?i)^(licen[cs]e|copying)\b"
 
@@ -48,30 +46,47 @@ def _notice_words(notice: str) -> list[str]:
     return "".join(c if c.isascii() and c.isalnum() else " " for c in notice.lower()).split()
 
 
-def _rarity(files: DataFrame, words: list[str]) -> tuple[dict[str, float], list[str]]:
-    """Inverse document frequency of the notices' words over all files, and those that mark a notice."""
+def _rarity(files: DataFrame, words: list[str]) -> dict[str, float]:
+    """Inverse document frequency of the notices' words over all files."""
     found = F.array_intersect(_terms(F.col("text")), F.array(*map(F.lit, words)))
     rows = files.select(F.explode(F.concat(F.coalesce(found, F.array()), F.array(F.lit(""))))).groupBy("col").count().collect()
     times = {r["col"]: r["count"] for r in rows}
     n = times.pop("", 0)
-    return ({w: math.log((n + 1) / (times.get(w, 0) + 1)) + 1 for w in words},
-            [w for w in words if times.get(w, 0) <= max(1, MARKER_SHARE * n)])
+    return {w: math.log((n + 1) / (times.get(w, 0) + 1)) + 1 for w in words}
+
+
+def _markers(weights: dict[str, float]) -> set[str]:
+    """The words of a notice of which a line needs at least one to reach ``MIN_COSINE``.
+
+    A line that shares only some words with the notice has at most the length
+    of the notice's unit vector on these as cosine. So the commonest words are
+    left out as long as that stays too short.
+    """
+    total, markers = 0.0, set(weights)
+    for word in sorted(weights, key=lambda w: (weights[w], w)):
+        total += weights[word] ** 2
+        if total >= (MIN_COSINE - 1e-8) ** 2:
+            return markers
+        markers.remove(word)
+    return markers
 
 
 def match_notices(files: DataFrame) -> DataFrame:
     """The best notice of each file that has one: (path, license, cosine)."""
     notices = [(k, name, _notice_words(text)) for k, (name, text) in enumerate(NOTICES)]
     words = sorted({w for _, _, ws in notices for w in ws})
-    idf, markers = _rarity(files, words)
-    rows = []
+    idf = _rarity(files, words)
+    rows, markers = [], set()
     for k, name, ws in notices:
         norm = math.sqrt(sum((ws.count(w) * idf[w]) ** 2 for w in set(ws)))
-        rows += [(k, name, w, ws.count(w) * idf[w] / norm) for w in set(ws)]
+        unit = {w: ws.count(w) * idf[w] / norm for w in set(ws)}
+        rows += [(k, name, w, weight) for w, weight in unit.items()]
+        markers |= _markers(unit)
     weights = F.broadcast(files.sparkSession.createDataFrame(rows, "notice int, license string, word string, weight double"))
 
-    marked = r"(?i)\b(" + "|".join(markers) + r")\b"
-    lines = stored(files.where(F.col("text").rlike(marked))
-                   .select("path", F.explode(F.filter(F.split("text", "\n"), lambda x: x.rlike(marked))).alias("line")).distinct())
+    marked = "(?<![a-z0-9])(?:" + "|".join(sorted(markers)) + ")(?![a-z0-9])"
+    lines = stored(files.where(F.lower("text").rlike(marked))
+                   .select("path", F.explode(F.filter(F.split(F.lower("text"), "\n"), lambda x: x.rlike(marked))).alias("line")).distinct())
     # A notice stands in many files; each wording is compared once.
     words_of = lines.select("line").distinct().select("line", F.explode(_terms(F.col("line"))).alias("word"))
     counts = words_of.groupBy("line", "word").agg(F.count("*").alias("n"))

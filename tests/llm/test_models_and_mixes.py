@@ -156,6 +156,13 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
         "a/own.py": ("Apache-2.0", None), "b/c.py": (None, None), None: (None, None), "a/none": ("MIT", "a")}
 
 
+def test_notices_that_stand_in_many_files_are_found(spark):
+    notices = {"a": ("All rights reserved.", "proprietary"), "b": ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0")}
+    files = [(f"{d}/{k}", f"some code {k}\n{text}") for d, (text, _) in notices.items() for k in range(20)] + [(f"c/{k}", f"other words {k}") for k in range(5)]
+    found = scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()
+    assert all(r["license"] == notices.get(r["path"][0], (None, None))[1] for r in found)
+
+
 def test_quality_keeps_prose_and_drops_noise(spark):
     prose = [(k, " ".join(random.Random(k).choices("the of and to in is that it was for on are as with his they".split() + [f"w{i}" for i in range(300)], k=150)), "en")
              for k in range(60)]

@@ -5,7 +5,9 @@ the most common words of its language. Both are compared with the language's
 own histogram, summed over all its documents, by the Jensen-Shannon distance.
 Shouting, symbol noise, tables and word salad lie far from running text. The
 histogram of a short text is rough, so the distances count only from
-``MIN_WORDS`` words on.
+``MIN_WORDS`` words on. How far words can be from their language depends on how
+common its common words are, so that limit is set for each text (see
+``word_limit``).
 
 Only built-in Spark functions are used. The work on a document stays inside
 its row; what is shuffled are sums and sketches per language.
@@ -13,6 +15,7 @@ its row; what is shuffled are sums and sketches per language.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -24,9 +27,10 @@ from caseflow.llm.tables import place_columns, stored
 COMMON_WORDS = 20
 #: Documents with fewer words are not judged by their histograms.
 MIN_WORDS = 80
-#: Largest Jensen-Shannon distances (0 to 1) of running text.
+#: Words are judged if so many common ones are to be expected in a text; chance leaves out all of them once in 9 million texts.
+MIN_COMMON = 16
+#: Largest Jensen-Shannon distance (0 to 1) of running text by its characters.
 MAX_CLASS_DISTANCE = 0.3
-MAX_WORD_DISTANCE = 0.5
 
 _BLANKS = " \t\n\x0b\x0c\r"
 _SYMBOLS = "#*$%&|<>"
@@ -88,6 +92,23 @@ def _distance(counts: Column, reference: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), _sum(F.transform(pairs, parts))))
 
 
+def word_limit(n_words: Column, reference: Column) -> Column:
+    """Largest distance of running text by its words; 1 for texts too short to tell.
+
+    Halfway between what chance alone makes of ``n_words`` words drawn from the
+    language, and the distance of a text with none of its common words.
+    ``reference`` counts the common words and, last, all others.
+    """
+
+    def limit(q: Column) -> Column:
+        common = F.slice(q, 1, COMMON_WORDS)
+        chance = F.sqrt(_sum(F.transform(common, lambda x: F.least(x / 2, 1 / (8 * math.log(2) * n_words)))))
+        without = F.array(*[F.lit(0.0)] * COMMON_WORDS, F.lit(1.0))
+        return F.when(n_words * _sum(common) >= MIN_COMMON, (chance + _distance(without, q)) / 2).otherwise(1.0)
+
+    return _let(_let(_sum(reference), lambda total: F.transform(reference, lambda x: x / total)), limit)
+
+
 def common_words(docs: DataFrame) -> DataFrame:
     """The most common words of each language, over all its documents, numbered from 0.
 
@@ -156,8 +177,9 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     result = measured.join(usual, lang.eqNullSafe(usual["of"]), "left").select(
         "row.*", "found.of_words.n_words", "found.word_chars", "found.n_symbols", "found.n_dup_lines", "found.of_words.n_repeat_words",
         _distance(F.col("found.classes"), F.col("usual_classes")).alias("class_distance"),
-        _distance(F.col("words"), F.col("usual_words")).alias("word_distance"))
+        _distance(F.col("words"), F.col("usual_words")).alias("word_distance"),
+        F.when(F.col("found.of_words.n_words") >= MIN_WORDS, word_limit(F.col("found.of_words.n_words"), F.col("usual_words"))).alias("word_limit"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    usual_make_up = (F.col("class_distance") <= MAX_CLASS_DISTANCE) & (F.col("word_distance") <= MAX_WORD_DISTANCE)
+    usual_make_up = (F.col("class_distance") <= MAX_CLASS_DISTANCE) & (F.col("word_distance") <= F.col("word_limit"))
     return result.withColumn("base_failed", failed).withColumn(
-        "kept", ~failed & ((F.col("n_words") < MIN_WORDS) | usual_make_up))
+        "kept", ~failed & ((F.col("n_words") < MIN_WORDS) | usual_make_up)).drop("word_limit")

@@ -170,3 +170,16 @@ def test_quality_keeps_prose_and_drops_noise(spark):
     got = {r["doc_id"]: r for r in judge_quality(spark.createDataFrame(prose + odd, "doc_id long, text string, lang string")).collect()}
     assert all(got[k]["kept"] for k in range(60)) and not any(got[k]["kept"] for k in range(100, 104))
     assert got[100]["n_repeat_words"] == 150 and not got[103]["base_failed"]
+
+
+def test_quality_drops_word_salad_and_other_languages(spark):
+    common = {"en": "the of and to in is that it was for".split(), "de": "der die und das nicht ein ist mit auf sich".split()}
+
+    def prose(seed: int, lang: str, share: float) -> str:
+        draw = random.Random(seed)
+        return " ".join(draw.choice(common[lang]) if draw.random() < share else "".join(draw.choices("etaoinshrdlu", k=6)) for _ in range(150))
+
+    good = [(k, prose(k, lang, 0.4), lang) for k, lang in enumerate(["en", "de"] * 40)]
+    odd = [(100, prose(100, "en", 0), "en"), (101, prose(101, "de", 0.4), "en"), (102, prose(102, "en", 0.4), "de")]
+    got = {r["doc_id"]: r["kept"] for r in judge_quality(spark.createDataFrame(good + odd, "doc_id long, text string, lang string")).collect()}
+    assert got == {k: k < 100 for k in got} and len(got) == 83

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from caseflow.llm.edit_fingerprints import fingerprint_texts
 from caseflow.llm.language import fit_languages, identify_languages
 from caseflow.llm.markov import score_texts
+from caseflow.llm.merkle import fold_proof, proof_digest, prove_rows, row_digest
 from caseflow.llm.mixing import mix_sources, tempered_shares, text_form
 from caseflow.llm.near_copies import find_near_copies
 from caseflow.llm.packing import pack_documents
@@ -96,3 +97,19 @@ def mix_document_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its probability in the mix, and draw."""
     return mix_documents(_documents(spark, data_dir)).select(
         "doc_id", "source", "lang", "topic", "n_tokens", "probability", "kept")
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prove every document against one root, and show that a changed length is found out.
+
+    ``folded_root`` is what the row leads to when it is checked. For one document
+    in seven the checked row has an ``n_chars`` that is too large by one.
+    """
+    changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    checked = [F.col("n_chars") + F.when(changed, 1).otherwise(0) if c == "n_chars" else F.col(c) for c in columns]
+    leaves = _documents(spark, data_dir).select(
+        "doc_id", "lang", row_digest(*[F.col(c) for c in columns]).alias("leaf"), row_digest(*checked).alias("checked"))
+    proven = prove_rows(leaves).withColumn("folded_root", fold_proof(F.col("checked"), F.col("proof")))
+    return proven.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == F.col("root")).alias("verified"))

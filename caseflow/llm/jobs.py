@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseflow.llm.collocations import mine_phrases
 from caseflow.llm.edit_fingerprints import fingerprint_texts
 from caseflow.llm.language import fit_languages, identify_languages
 from caseflow.llm.markov import score_texts
@@ -113,3 +114,8 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     proven = prove_rows(leaves).withColumn("folded_root", fold_proof(F.col("checked"), F.col("proof")))
     return proven.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root",
                          (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that stick together most, for each language."""
+    return mine_phrases(_documents(spark, data_dir).select("lang", "text"))

@@ -77,9 +77,12 @@ def slabs(texts: pa.Array, size: int = SLAB_BYTES) -> Iterator[tuple[int, np.nda
         i = j
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the words (runs without ASCII white space) and each document's first word."""
-    inside = _IN_WORD[data]
+def words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = _IN_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words (runs without ASCII white space) and each document's first word.
+
+    ``in_word`` says for each byte value whether it belongs to a word.
+    """
+    inside = in_word[data]
     before, after = np.zeros(len(data), bool), np.zeros(len(data), bool)
     before[1:], after[:-1] = inside[:-1], inside[1:]
     full = offsets[1:] > offsets[:-1]

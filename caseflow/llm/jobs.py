@@ -13,6 +13,8 @@ from caseflow.llm.merkle import fold_proof, proof_digest, prove_rows, row_digest
 from caseflow.llm.mixing import mix_sources, tempered_shares, text_form
 from caseflow.llm.near_copies import find_near_copies
 from caseflow.llm.packing import pack_documents
+from caseflow.llm.page_layouts import labelled_pages
+from caseflow.llm.page_text import extract_pages, fit_page_model
 from caseflow.llm.quality import judge_quality
 from caseflow.llm.repeated_bytes import remove_repeated_bytes
 from caseflow.llm.repeated_windows import remove_repeated_windows
@@ -119,3 +121,10 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 phrases of two or three words that stick together most, for each language."""
     return mine_phrases(_documents(spark, data_dir).select("lang", "text"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, without menus, adverts, comments and the like."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url", "html")
+    found = extract_pages(pages, fit_page_model(labelled_pages()))
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))

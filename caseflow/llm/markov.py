@@ -60,10 +60,15 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for _, data, offsets in scan.slabs(batch["text"], 16 * scan.SLAB_BYTES):
+        found = [(np.zeros(0, np.uint64), np.zeros(0, np.int16), np.zeros(0, np.int64))]
+        for _, data, offsets in scan.slabs(batch["text"]):
             hashes, ending, _ = tokens(data, offsets)
             word, at, n = np.unique(hashes, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(ending[at]), pa.array(n)], ["word", "ending", "n"])
+            found.append((word, ending[at], n))
+        words, endings, times = (np.concatenate(part) for part in zip(*found))
+        word, at, which = np.unique(words, return_index=True, return_inverse=True)
+        n = np.bincount(which, times, len(word)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(endings[at]), pa.array(n)], ["word", "ending", "n"])
 
 
 def list_words(counts: DataFrame) -> Words:

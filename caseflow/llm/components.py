@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from caseflow.llm.tables import stored
 
+#: Links that one task takes; a small table needs no exchange between the steps of a round.
+TASK_LINKS = 1 << 18
+
 
 def _distinct_links(links: DataFrame) -> DataFrame:
     """Each link once, the larger end first."""
@@ -33,6 +36,6 @@ def components(links: DataFrame) -> DataFrame:
     links, before = stored(_distinct_links(links)), None
     while True:
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
+        if now == before or not now[0]:
             return links.select(F.col("a").alias("node"), F.col("b").alias("lowest"))
-        links, before = stored(_towards_lowest(links)), now
+        links, before = stored(_towards_lowest(links.coalesce(now[0] // TASK_LINKS + 1))), now

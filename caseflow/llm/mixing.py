@@ -23,6 +23,8 @@ from caseflow.llm.tables import stored
 TOLERANCE = 1e-6
 #: Rounds of raking between two writes of the cell table.
 ROUNDS = 4
+#: Cells that one task takes; a table of fewer is raked without any exchange.
+TASK_CELLS = 1 << 17
 
 
 def text_form(text: Column) -> Column:
@@ -51,7 +53,9 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
         target = target.select(F.col("value").alias("of"), F.col("share").alias(f"share_{column}"))
         cells = cells.join(target, cells[column].eqNullSafe(target["of"]), "left").drop("of")
     cells, before = stored(cells), float("inf")
+    tasks = cells.count() // TASK_CELLS + 1
     while True:
+        cells = cells.coalesce(tasks)
         for _ in range(ROUNDS):
             for column in targets:
                 now = F.sum("weight").over(Window.partitionBy(column))
@@ -101,7 +105,9 @@ def mix_sources(docs: DataFrame, targets: dict[str, DataFrame], seed: int = 1, t
     the scarcest cell decides how much is kept. The draw depends on seed and id
     alone, so it is the same in every run. Documents without tokens weigh
     nothing: their probability is that of their cell, or 0 if that is empty.
+    Columns of ``docs`` named like a new one are replaced.
     """
+    docs = docs.drop("probability", "kept")
     columns = list(targets)
     counts = docs.groupBy(*[F.col(f"`{c}`") for c in columns]).agg(F.sum("n_tokens").cast("double").alias("tokens")).withColumn("weight", F.col("tokens"))
     cells = rake(counts, targets) if tokens is None else fill(counts, targets, tokens)

@@ -27,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -114,15 +115,26 @@ class _Lowest:
         return np.minimum(self.table[k, first], self.table[k, last - (1 << k) + 1])
 
 
-def induce(fragments: pa.Table, length: int) -> tuple[np.ndarray, list[tuple]]:
+def _digest(heads: np.ndarray, tails: np.ndarray, k: int, back: int, length: int) -> bytes:
+    window = heads[k, :back][::-1].tobytes() + tails[k, : length - back].tobytes()
+    return hashlib.blake2b(window, digest_size=16).digest()
+
+
+def induce(fragments: pa.Table, length: int, keep_first: bool = False) -> tuple[np.ndarray, list[tuple]]:
     """Find the repeated windows among fragments sorted by anchor and tail.
 
+    With ``keep_first``, of equal windows the one with the lowest place is not marked.
+
     Returns a matrix with a row per fragment that is true where the window
     that begins so many bytes before the anchor has an equal; and, for
     anchors dealt over several slices, (digest, fragment, bytes before the
     anchor) of one window of each kind, with fragment -1 if it has an equal.
     """
     n = fragments.num_rows
+    if keep_first:
+        places = fragments.select(["id", "twin"]).append_column("anchor_at", pc.add(fragments["at"], fragments["lead"].cast(pa.int32())))
+        place = np.empty(n, np.int64)
+        place[pc.sort_indices(places, [(c, "ascending") for c in places.column_names]).to_numpy()] = np.arange(n)
     lead = fragments["lead"].to_numpy().astype(np.int64)
     nearest = lead - fragments["size"].to_numpy() + 1
     group = np.stack([fragments["anchor"].to_numpy(), fragments["slice"].to_numpy()])
@@ -152,13 +164,21 @@ def induce(fragments: pa.Table, length: int) -> tuple[np.ndarray, list[tuple]]:
             continue
         equal = np.flatnonzero(kind[here[1:]] == kind[here[:-1]])
         equal = equal[prefix.between(here[equal] + 1, here[equal + 1]) + back >= length]
+        if keep_first:
+            leads = np.ones(len(here), bool)
+            leads[equal + 1] = False
+            lowest = np.minimum.reduceat(place[here], np.flatnonzero(leads))
+            first = place[here] == lowest[np.cumsum(leads) - 1]
+            found[here[~first], back] = True
+            for k in here[first & sliced[here]].tolist():
+                pending.append((_digest(heads, tails, k, back, length), k, back))
+            continue
         found[here[equal], back] = found[here[equal + 1], back] = True
         if sliced.any():
             leads = np.ones(len(here), bool)
             leads[equal + 1] = False
             for k in here[leads & sliced[here]].tolist():
-                window = heads[k, :back][::-1].tobytes() + tails[k, : length - back].tobytes()
-                pending.append((hashlib.blake2b(window, digest_size=16).digest(), -1 if found[k, back] else k, back))
+                pending.append((_digest(heads, tails, k, back, length), -1 if found[k, back] else k, back))
     return found, pending
 
 
@@ -166,8 +186,8 @@ _SPAN = pa.schema([("id", pa.int64()), ("twin", pa.int16()), ("start", pa.int32(
 _SPAN_SQL = "id long, twin short, start int, end int, digest binary"
 
 
-def _repeats_in(fragments: pa.Table, length: int) -> pa.RecordBatch:
-    found, pending = induce(fragments, length)
+def _repeats_in(fragments: pa.Table, length: int, keep_first: bool) -> pa.RecordBatch:
+    found, pending = induce(fragments, length, keep_first)
     at, lead = (fragments[k].to_numpy().astype(np.int64) for k in ("at", "lead"))
     edge = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
     row, nearest = np.nonzero(edge == 1)
@@ -185,7 +205,7 @@ def _repeats_in(fragments: pa.Table, length: int) -> pa.RecordBatch:
          pa.array([None] * len(row) + [d for d, _, _ in pending], pa.binary())], schema=_SPAN)
 
 
-def _sorted_repeats(length: int):
+def _sorted_repeats(length: int, keep_first: bool):
     """Take sorted fragments in, a batch of whole groups at a time."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,10 +219,10 @@ def _sorted_repeats(length: int):
             last = np.flatnonzero((anchor != anchor[-1]) | (part != part[-1]))
             cut = int(last[-1]) + 1 if len(last) else 0
             if cut:
-                yield _repeats_in(table.slice(0, cut).combine_chunks(), length)
+                yield _repeats_in(table.slice(0, cut).combine_chunks(), length, keep_first)
             held = table.slice(cut).combine_chunks().to_batches()
         if held and sum(b.num_rows for b in held):
-            yield _repeats_in(pa.Table.from_batches(held).combine_chunks(), length)
+            yield _repeats_in(pa.Table.from_batches(held).combine_chunks(), length, keep_first)
 
     return read
 
@@ -234,7 +254,7 @@ def _without(whole_characters: bool):
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 400, slice_rows: int = 16384,
-                          whole_characters: bool = False) -> DataFrame:
+                          whole_characters: bool = False, keep_first: bool = False) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts anywhere else.
 
     Texts are read as UTF-8; a string never crosses a document, may overlap
@@ -246,6 +266,10 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, slice_rows: int =
     other bytes, joined). A null text counts as empty. A row that is there
     twice, id and text alike, is two documents, each a copy of the other.
 
+    With ``keep_first`` the copy with the lowest ``doc_id`` stays (in one
+    document, the first), so no string leaves the corpus. Rows equal in id and
+    text are then one document, and keep the same.
+
     A cut may split a character. With ``whole_characters`` the rest of it goes
     too, so that ``kept`` is valid text again.
     """
@@ -256,8 +280,12 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, slice_rows: int =
 
     place = F.struct("id", "twin", "at", "size", "lead")
     same = runs.groupBy("anchor", "whole").agg(F.count("*").alias("copies"), F.min(place).alias("first"))
-    copied = (runs.join(same.where("copies > 1").select("anchor", "whole"), ["anchor", "whole"], "left_semi")
-              .select("id", "twin", F.col("at").alias("start"), (F.col("at") + F.col("size") + (length - 1)).alias("end")))
+    repeated = same.where("copies > 1")
+    if keep_first:
+        copied = runs.join(repeated, ["anchor", "whole"]).where(F.struct("id", "twin", "at") != F.struct("first.id", "first.twin", "first.at"))
+    else:
+        copied = runs.join(repeated.select("anchor", "whole"), ["anchor", "whole"], "left_semi")
+    copied = copied.select("id", "twin", F.col("at").alias("start"), (F.col("at") + F.col("size") + (length - 1)).alias("end"))
     mixed = same.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
     slices = F.ceil(F.col("kinds") / slice_rows).cast("int")
     open_runs = (same.join(mixed, "anchor")
@@ -266,12 +294,16 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, slice_rows: int =
     fragments = (keyed.join(open_runs.hint("shuffle_hash"), ["id", "twin"]).select("id", "twin", "text", "row", "runs")
                  .mapInArrow(_fragments_of(length), _FRAGMENT_SQL))
     spans = (fragments.repartition("anchor", "slice").sortWithinPartitions("anchor", "slice", "tail")
-             .mapInArrow(_sorted_repeats(length), _SPAN_SQL))
+             .mapInArrow(_sorted_repeats(length, keep_first), _SPAN_SQL))
     # A window without an equal in its slice counts if another slice has it too.
     slot = F.coalesce("digest", F.concat_ws(":", "id", "twin", "start").cast("binary"))
     sorted_out = (spans.groupBy(slot.alias("slot"), F.col("digest").isNull().alias("settled"))
                   .agg(F.count("*").alias("n"), F.collect_list(F.when(F.col("start").isNotNull(), F.struct("id", "twin", "start", "end"))).alias("found"))
-                  .where("settled or n > 1").select(F.inline("found")))
+                  .where("settled or n > 1"))
+    if keep_first:
+        later = F.filter("found", lambda span: F.col("settled") | (span != F.array_min("found")))
+        sorted_out = sorted_out.withColumn("found", later)
+    sorted_out = sorted_out.select(F.inline("found"))
     by_doc = copied.unionByName(sorted_out).groupBy("id", "twin").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     kinds = ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
     return (keyed.join(by_doc.hint("shuffle_hash"), ["id", "twin"], "left").select("row", "text", "spans")

@@ -35,26 +35,29 @@ def docs(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, id string, n_words_before double").repartition(3)
 
 
-def brute_bytes(texts: dict[int, bytes], length: int) -> dict[int, tuple[int, int, bytes]]:
+def brute_bytes(texts: dict[int, bytes], length: int, keep_first: bool = False) -> dict[int, tuple[int, int, bytes]]:
     seen: dict[bytes, int] = {}
-    for t in texts.values():
+    first: dict[bytes, tuple[int, int]] = {}
+    for key, t in texts.items():
         for k in range(len(t) - length + 1):
             seen[t[k : k + length]] = seen.get(t[k : k + length], 0) + 1
+            first.setdefault(t[k : k + length], (key, k))
     out = {}
     for key, t in texts.items():
         gone = [False] * len(t)
         for k in range(len(t) - length + 1):
-            if seen[t[k : k + length]] > 1:
+            if seen[t[k : k + length]] > 1 and not (keep_first and first[t[k : k + length]] == (key, k)):
                 gone[k : k + length] = [True] * length
         spans = sum(g and not (k and gone[k - 1]) for k, g in enumerate(gone))
         out[key] = sum(gone), spans, bytes(b for b, g in zip(t, gone) if not g)
     return out
 
 
-@pytest.mark.parametrize("slice_rows", [16384, 2])
-def test_repeated_bytes(docs, slice_rows):
-    got = {r["doc_id"]: (r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in remove_repeated_bytes(docs, 100, slice_rows).collect()}
-    assert got == brute_bytes({k + 1: (t or "").encode() for k, t in enumerate(odd_texts())}, 100)
+@pytest.mark.parametrize("slice_rows, keep_first", [(16384, False), (2, False), (16384, True), (2, True)])
+def test_repeated_bytes(docs, slice_rows, keep_first):
+    found = remove_repeated_bytes(docs, 100, slice_rows, keep_first=keep_first).collect()
+    got = {r["doc_id"]: (r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in found}
+    assert got == brute_bytes({k + 1: (t or "").encode() for k, t in enumerate(odd_texts())}, 100, keep_first)
 
 
 def test_cuts_leave_whole_characters(spark):

@@ -35,6 +35,8 @@ from caseflow.llm.tables import shared_value, stored
 SHARD_BYTES, RANGE_BYTES = 8 << 20, 16 << 20
 #: Phrases looked at to place one split point.
 SAMPLES = 64
+#: Parts of a language's phrases that are ranked by themselves first.
+PARTS = 64
 UNKNOWN = "und"
 
 _ENDS_PIECE = np.zeros(256, bool)
@@ -313,7 +315,9 @@ def mine_phrases(docs: DataFrame, longest: int = 3, least: int = 10, covered_per
     inner = inner.select("lang", "a", "words", "length", F.explode(F.sequence(F.lit(1), F.size("words") - F.col("length") + 1)).alias("first"))
     inner = inner.groupBy("lang", part(F.col("first"), F.col("length")).alias("phrase")).agg(F.max("a").alias("around"))
     free = lowest.join(inner, ["lang", "phrase"], "left").where(F.coalesce(100 * F.col("around") < covered_percent * F.col("a"), F.lit(True)))
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = free.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
-    return ranked.join(words, "lang").select(
+    # Each language's best are those among the best of its parts, so no task gets all of its phrases.
+    for keys in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(PARTS))], ["lang"]):
+        best = Window.partitionBy(*keys).orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+        free = free.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    return free.join(words, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")

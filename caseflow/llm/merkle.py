@@ -156,7 +156,9 @@ def prove_rows(leaves: DataFrame, digest: str = "leaf", tree: str = "lang", orde
     Returns the columns of ``leaves`` and ``subroot``, ``root`` and ``proof``:
     for each level from the leaf to the root, the digests before and after the
     row's own. A repeated row is a leaf of its own; an empty table has no root.
+    Older columns with these names are replaced.
     """
+    leaves = leaves.drop("subroot", "root", "proof")
     key = F.coalesce(F.concat(F.lit("="), F.col(tree).cast("string")), F.lit(""))  # null sorts before ""
     row = F.struct(*[F.col(f"`{c}`") for c in leaves.columns])
     nodes = stored(leaves.select(key.alias("tree"), F.col(order).alias("order"), F.col(digest).alias("digest"), row.alias("row")))

@@ -248,11 +248,12 @@ def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     """
     cutoffs = [fewest_matches(n, percent / 100) for n in range(BATCH, _SIZE + 1, BATCH)]
     others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
-    kinds = docs.select(F.struct(*others).alias("row")).schema["row"].dataType.simpleString()
-    signed = stored(docs.select(F.struct(*others).alias("row"), "text").mapInArrow(
+    row = F.struct(F.struct(*others).alias("own"), *place_columns())
+    kinds = docs.select(row.alias("row")).schema["row"].dataType.simpleString()
+    signed = stored(docs.select(row.alias("row"), "text").mapInArrow(
         _signatures(words), f"row {kinds}, n_shingles long, node binary, signature binary"))
-    doc_id = place_columns("row.doc_id")[0]
-    nodes = stored(signed.where("node is not null").groupBy("node", "signature").agg(F.min(doc_id).alias("id")))
+    place = F.min(F.struct("row.id", "row.twin")).alias("place")
+    nodes = stored(signed.where("node is not null").groupBy("node", "signature").agg(place).select("node", "signature", "place.*"))
 
     width = 2 * BAND_ROWS
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)),
@@ -276,8 +277,8 @@ def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
         loose = loose.unionByName(more)
 
     groups = groups.union(groups.select("lowest", "lowest").distinct())
-    wanted = groups.join(nodes, "node").select("id", "node", "lowest", "signature")
-    texts = docs.select(place_columns()[0], "text").join(wanted.hint("shuffle_hash"), "id").drop("id")
+    wanted = groups.join(nodes, "node").select("id", "twin", "node", "lowest", "signature")
+    texts = docs.select(*place_columns(), F.col("text")).join(wanted.hint("shuffle_hash"), ["id", "twin"]).drop("id", "twin")
     sets = stored(texts.mapInArrow(_sets(words), "node binary, lowest binary, signature binary, shingles binary"))
     size = sets.groupBy("lowest").agg(F.count("*").alias("n"), F.sum(F.length("shingles") / 8).alias("total"))
     cells = _in_blocks(sets.join(size, "lowest").withColumn("key", F.xxhash64("lowest")),
@@ -285,7 +286,7 @@ def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     grouped = components(cells.mapInArrow(_blocks(_verified, cutoffs, percent), "a binary, b binary"))
 
     labelled = signed.join(grouped, "node", "left").select(
-        "row", "n_shingles", F.coalesce("lowest", "node").alias("lowest"))
+        F.col("row.own").alias("row"), "n_shingles", F.coalesce("lowest", "node").alias("lowest"))
     smallest = labelled.where("lowest is not null").groupBy("lowest").agg(F.min("row.doc_id").alias("smallest"))
     component = F.when(F.col("lowest").isNull(), F.col("row.doc_id")).otherwise(F.col("smallest"))
     return (labelled.join(smallest, "lowest", "left")

@@ -275,8 +275,9 @@ def extract_pages(pages: DataFrame, model: PageModel) -> DataFrame:
     out. Character references are decoded, white space within a block becomes one
     space, and blocks are joined by an empty line. A null or empty page, or one
     without content, has an empty text. Rows are handled one by one, so repeated
-    rows and clashing column names do no harm; pages are never cut.
+    rows do no harm; pages are never cut. An older ``main_text`` is replaced.
     """
+    pages = pages.drop("main_text")
     row = F.struct(*[F.col(f"`{c}`") for c in pages.columns if c != "html"])
     keyed = pages.select(row.alias("row"), F.col("html").alias("page_html"))
     kind = keyed.schema["row"].dataType.simpleString()

@@ -163,8 +163,9 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     ``n_repeat_words``, ``class_distance``, ``word_distance``,
     ``base_failed`` and ``kept``. The base rules fail texts of under 50 words
     and those of which over half lies in repeated three-word windows; a null
-    text has no words.
+    text has no words. Columns of ``docs`` with one of these names are replaced.
     """
+    docs = docs.drop("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "class_distance", "word_distance", "base_failed", "kept")
     counts = count_common(docs, common_words(docs))
     rest = F.col("found.of_words.n_words") - F.aggregate(F.col("counts"), F.lit(0.0), lambda total, x: total + x)
     measured = stored(measure(docs).join(counts, ["id", "twin"], "left")

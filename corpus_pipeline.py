@@ -18,8 +18,12 @@ from caseflow.llm.language import UNKNOWN, fit_languages, identify_languages
 from caseflow.llm.near_copies import find_near_copies
 from caseflow.llm.packing import pack_documents
 from caseflow.llm.repeated_bytes import remove_repeated_bytes
+from caseflow.llm.tables import place_columns
 from caseflow.session import shared_dir
 
+#: About the length of fifty words: shorter strings are often set phrases.
+REPEATED_BYTES = 280
+
 
 def identify(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace ``lang`` by the language found in the text; documents without any go."""
@@ -28,14 +32,17 @@ def identify(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    kept = find_near_copies(docs.select("doc_id", "text")).where("kept").select("doc_id")
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    """Keep the first document of each group of near copies, and of a row that is there twice one."""
+    kept = find_near_copies(docs.select("doc_id", "text")).where("kept").select(place_columns()[0]).distinct()
+    # The columns are named apart from those of the table.
+    place = [c.alias(f"place {k}") for k, c in enumerate(place_columns())]
+    kept = kept.select(F.col("id").alias("place 0"))
+    return docs.select("*", *place).join(kept, "place 0", "left_semi").dropDuplicates(["place 0", "place 1"]).select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut strings of 400 bytes that stand elsewhere too; documents with nothing left go."""
-    left = remove_repeated_bytes(docs, whole_characters=True).withColumn("text", F.col("kept").cast("string"))
+    """Cut strings of ``REPEATED_BYTES`` that stand in an earlier place too; documents with nothing left go."""
+    left = remove_repeated_bytes(docs, REPEATED_BYTES, whole_characters=True, keep_first=True).withColumn("text", F.col("kept").cast("string"))
     return left.where(F.length(F.trim("text")) > 0).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

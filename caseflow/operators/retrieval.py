@@ -4,19 +4,8 @@ The index is three tables: chunks ``(path, chunk_pos, title, text)``, the
 vocabulary ``(term, term_id, cf, df, idf)`` and unit-length chunk postings
 ``(path, chunk_pos, term, term_id, weight)``.
 
-Search ranks *every* chunk for every message (there is no score threshold:
-a message sharing no term still gets ``k`` chunks at score 0), ordered by the
-score rounded to 9 places, then path, then chunk position. Two exact
-strategies give the same rows:
-
-* ``matrix``: the chunk postings (checked against ``max_index_postings``)
-  are broadcast once; each task scores its message blocks against them with
-  NumPy and emits only the top ``k`` per message. No shuffle at all, and no
-  message-chunk pairs ever leave the task.
-* ``join``: pure SQL. Message postings are equi-joined with chunk postings on
-  the term, summed per pair, completed with zero-score chunks, and cut with a
-  window. It needs no broadcast of the index, so it is the fallback for an
-  index too large to ship to every task.
+Search ranks *every* chunk for every message (see ``search``). Its candidates
+are boosted by intent and reranked.
 """
 
 from __future__ import annotations
@@ -25,26 +14,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from caseflow.functions.text import ascii_words, strip_ws, with_term_bag
 from caseflow.operators.features import fit_vocabulary, tfidf_weights
+from caseflow.operators.search import search
 
-# Postings beyond this are not broadcast; search falls back to the SQL join.
-MAX_INDEX_POSTINGS = 20_000_000
 # Configuration tables (boost rules, reply phrases) larger than this are rejected.
 MAX_CONFIG_ROWS = 100_000
-# Score cells per NumPy block (messages x chunks), about 32 MB of doubles.
-_BLOCK_CELLS = 1 << 22
-
-SEARCH_SCHEMA = T.StructType([
-    T.StructField("__id", T.LongType()),
-    T.StructField("rank", T.IntegerType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("chunk_pos", T.IntegerType()),
-    T.StructField("title", T.StringType()),
-    T.StructField("score", T.DoubleType()),
-])
 
 
 @dataclass
@@ -82,192 +58,10 @@ def index_summary(index: KbIndex) -> DataFrame:
                                F.lit(dim).cast("long").alias("dim"))
 
 
-# --------------------------------------------------------------------------
-# matrix strategy
-
-
-def _collect_index(index: KbIndex, max_postings: int):
-    """Index arrays for the broadcast, or None when it exceeds the bound."""
-    import numpy as np
-
-    n_post = index.weights.count()
-    if n_post > max_postings:
-        return None
-    chunks = index.chunks.select("path", "chunk_pos", "title").orderBy(
-        "path", "chunk_pos").toArrow()
-    vocab = index.vocabulary.select("term", "term_id", "idf").orderBy(
-        "term_id").toArrow()
-    posts = index.weights.select("path", "chunk_pos", "term_id", "weight").toArrow()
-    import pandas as pd
-
-    chunk_keys = pd.MultiIndex.from_arrays(
-        [chunks.column("path").to_pandas(), chunks.column("chunk_pos").to_pandas()])
-    post_keys = pd.MultiIndex.from_arrays(
-        [posts.column("path").to_pandas(), posts.column("chunk_pos").to_pandas()])
-    n_terms = vocab.num_rows
-    t_ids = posts.column("term_id").to_numpy().astype(np.int64)
-    c_idx = chunk_keys.get_indexer(post_keys).astype(np.int64)
-    wts = posts.column("weight").to_numpy().astype(np.float64)
-    order = np.lexsort((c_idx, t_ids))
-    t_sorted = t_ids[order]
-    ptr = np.searchsorted(t_sorted, np.arange(n_terms + 1))
-    return {
-        "terms": np.asarray(vocab.column("term").to_pylist(), dtype=object),
-        "idf": vocab.column("idf").to_numpy().astype(np.float64),
-        "ptr": ptr.astype(np.int64),
-        "chunk": c_idx[order],
-        "weight": wts[order],
-        "path": np.asarray(chunks.column("path").to_pylist(), dtype=object),
-        "chunk_pos": chunks.column("chunk_pos").to_numpy().astype(np.int32),
-        "title": np.asarray(chunks.column("title").to_pylist(), dtype=object),
-    }
-
-
-def _top_k_rows(scores, k):
-    """Top-k column indices per row: score rounded to 9 places desc, index asc."""
-    import numpy as np
-
-    n_rows, n_cols = scores.shape
-    key = np.round(scores, 9)
-    if n_cols <= k:
-        return [np.lexsort((np.arange(n_cols), -key[r])) for r in range(n_rows)]
-    kth = -np.partition(-key, k - 1, axis=1)[:, k - 1]
-    out = []
-    for r in range(n_rows):
-        cand = np.flatnonzero(key[r] >= kth[r])
-        order = np.lexsort((cand, -key[r][cand]))[:k]
-        out.append(cand[order])
-    return out
-
-
-def _matrix_scorer(bc, k: int):
-    def score_batches(batches):
-        import numpy as np
-        import pandas as pd
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        ix = bc.value
-        vocab_index = pd.Index(ix["terms"])
-        n_chunks = len(ix["path"])
-        kk = min(k, n_chunks)
-        block = max(1, _BLOCK_CELLS // max(n_chunks, 1))
-        for batch in batches:
-            ids = batch.column("__id").to_numpy(zero_copy_only=False)
-            bag = batch.column("bag")
-            lengths = pc.list_value_length(bag).fill_null(0).to_numpy(
-                zero_copy_only=False).astype(np.int64)
-            term_arr, count_arr = bag.flatten().flatten()
-            terms = term_arr.to_numpy(zero_copy_only=False)
-            counts = count_arr.to_numpy(zero_copy_only=False).astype(np.float64)
-            row_of = np.repeat(np.arange(len(ids)), lengths)
-            tid = vocab_index.get_indexer(terms) if len(terms) else np.zeros(0, np.int64)
-            known = tid >= 0
-            row_k, tid_k = row_of[known], tid[known]
-            w = counts[known] * ix["idf"][tid_k]
-            sumsq = np.bincount(row_k, weights=w * w, minlength=len(ids))
-            norm = np.sqrt(sumsq)
-            w = np.divide(w, norm[row_k], out=np.zeros_like(w), where=norm[row_k] > 0)
-            out_id, out_rank, out_chunk, out_score = [], [], [], []
-            for lo in range(0, len(ids), block):
-                hi = min(lo + block, len(ids))
-                sel = (row_k >= lo) & (row_k < hi)
-                rows_b, t_b, w_b = row_k[sel] - lo, tid_k[sel], w[sel]
-                scores = np.zeros((hi - lo, n_chunks))
-                if len(t_b):
-                    order = np.argsort(t_b, kind="stable")
-                    rows_b, t_b, w_b = rows_b[order], t_b[order], w_b[order]
-                    uniq, first = np.unique(t_b, return_index=True)
-                    bounds = np.append(first, len(t_b))
-                    for j, t in enumerate(uniq):
-                        a, b = ix["ptr"][t], ix["ptr"][t + 1]
-                        if a == b:
-                            continue
-                        r = rows_b[bounds[j]:bounds[j + 1]]
-                        scores[np.ix_(r, ix["chunk"][a:b])] += np.outer(
-                            w_b[bounds[j]:bounds[j + 1]], ix["weight"][a:b])
-                for r, cols in enumerate(_top_k_rows(scores, kk)):
-                    out_id.append(np.full(len(cols), ids[lo + r], dtype=np.int64))
-                    out_rank.append(np.arange(1, len(cols) + 1, dtype=np.int32))
-                    out_chunk.append(cols)
-                    out_score.append(scores[r, cols])
-            if not out_id:
-                continue
-            chunk = np.concatenate(out_chunk).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate(out_id), pa.int64()),
-                pa.array(np.concatenate(out_rank), pa.int32()),
-                pa.array(ix["path"][chunk], pa.string()),
-                pa.array(ix["chunk_pos"][chunk], pa.int32()),
-                pa.array(ix["title"][chunk], pa.string()),
-                pa.array(np.concatenate(out_score), pa.float64()),
-            ], schema=pa.schema([("__id", pa.int64()), ("rank", pa.int32()),
-                                 ("path", pa.string()), ("chunk_pos", pa.int32()),
-                                 ("title", pa.string()), ("score", pa.float64())]))
-
-    return score_batches
-
-
-def _search_matrix(messages: DataFrame, id_col: str, text: str, arrays,
-                   k: int) -> DataFrame:
-    spark = messages.sparkSession
-    bc = spark.sparkContext.broadcast(arrays)
-    bagged = with_term_bag(messages.select(F.col(id_col).alias("__id"), text),
-                           text, "bag").select("__id", "bag")
-    hits = bagged.mapInArrow(_matrix_scorer(bc, k), SEARCH_SCHEMA)
-    return hits.withColumnRenamed("__id", id_col)
-
-
-# --------------------------------------------------------------------------
-# join strategy
-
-
-def _search_join(messages: DataFrame, id_col: str, text: str, index: KbIndex,
-                 k: int) -> DataFrame:
-    msg_w = tfidf_weights(messages.select(id_col, text), id_col, index.vocabulary,
-                          text).select(id_col, "term_id", F.col("weight").alias("mw"))
-    chunk_w = index.weights.select("term_id", "path", "chunk_pos",
-                                   F.col("weight").alias("cw"))
-    sums = (msg_w.join(chunk_w, "term_id")
-            .groupBy(id_col, "path", "chunk_pos")
-            .agg(F.sum(F.col("mw") * F.col("cw")).alias("score")))
-    # The k first chunks in (path, chunk_pos) order complete any message that
-    # shares terms with fewer than k chunks; k is a small search depth.
-    first_k = [(r["path"], r["chunk_pos"]) for r in
-               index.chunks.select("path", "chunk_pos")
-               .orderBy("path", "chunk_pos").limit(k).collect()]
-    fill = F.array(*[F.struct(F.lit(p).alias("path"),
-                              F.lit(c).cast("int").alias("chunk_pos"))
-                     for p, c in first_k]) if first_k else None
-    zeros = (messages.select(id_col, F.explode(fill).alias("c"))
-             .select(id_col, "c.path", "c.chunk_pos", F.lit(0.0).alias("score"))
-             if fill is not None else None)
-    all_scores = sums.unionByName(zeros) if zeros is not None else sums
-    best = all_scores.groupBy(id_col, "path", "chunk_pos").agg(
-        F.max("score").alias("score"))
-    w = Window.partitionBy(id_col).orderBy(F.desc(F.round("score", 9)), "path",
-                                           "chunk_pos")
-    ranked = (best.withColumn("rank", F.row_number().over(w).cast("int"))
-              .where(F.col("rank") <= k))
-    titles = index.chunks.select("path", "chunk_pos", "title")
-    return ranked.join(titles, ["path", "chunk_pos"]).select(
-        id_col, "rank", "path", "chunk_pos", "title", "score")
-
-
 def search_text(messages: DataFrame, index: KbIndex, k: int = 6,
-                id_col: str = "msg_id", text: str = "text",
-                strategy: str = "auto",
-                max_index_postings: int = MAX_INDEX_POSTINGS) -> DataFrame:
+                id_col: str = "msg_id", text: str = "text") -> DataFrame:
     """Exact cosine top-``k`` chunks per message: ``(id, rank, path, chunk_pos, title, score)``."""
-    if strategy not in ("auto", "matrix", "join"):
-        raise ValueError(f"unknown strategy {strategy}")
-    if strategy in ("auto", "matrix"):
-        arrays = _collect_index(index, max_index_postings)
-        if arrays is not None:
-            return _search_matrix(messages, id_col, text, arrays, k)
-        if strategy == "matrix":
-            raise ValueError("index exceeds max_index_postings for the matrix strategy")
-    return _search_join(messages, id_col, text, index, k)
+    return search(messages, index.chunks, index.vocabulary, index.weights, k, id_col, text)
 
 
 # --------------------------------------------------------------------------
@@ -310,7 +104,7 @@ def retrieve_context(messages: DataFrame, index: KbIndex, rules: DataFrame,
                      id_col: str = "msg_id", text: str = "text",
                      intent: str = "intent", top_k="top_k",
                      default_top_k: int = 2,
-                     amount: float = 0.03, strategy: str = "auto",
+                     amount: float = 0.03,
                      with_text: bool = True) -> DataFrame:
     """Over-fetch candidates, boost by intent, rerank and keep ``top_k``.
 
@@ -329,7 +123,7 @@ def retrieve_context(messages: DataFrame, index: KbIndex, rules: DataFrame,
         depth_max = min(n_chunks, max(3 * int(top_k if not isinstance(top_k, str)
                                               else default_top_k), 6))
     msgs = messages.select(id_col, text, intent, tk.alias("__top_k"))
-    hits = search_text(msgs, index, depth_max, id_col, text, strategy)
+    hits = search_text(msgs, index, depth_max, id_col, text)
     cands = (hits.join(msgs.select(id_col, intent, "__top_k"), id_col)
              .where(F.col("rank") <= search_depth(F.col("__top_k"), n_chunks)))
     boosted = boost_by_intent(cands, rules, amount, intent)

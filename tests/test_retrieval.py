@@ -1,6 +1,10 @@
+import math
+
+import pytest
 from pyspark.sql import functions as F
 
-from caseflow.operators import retrieval
+from caseflow.functions.text import with_term_bag
+from caseflow.operators import retrieval, search
 from caseflow.plans import kb
 
 
@@ -12,26 +16,53 @@ def _index(spark, texts):
 
 
 def _rows(df):
-    return sorted((r["msg_id"], r["rank"], r["path"], r["chunk_pos"], round(r["score"], 9))
+    return sorted((r["msg_id"], r["rank"], r["path"], r["chunk_pos"], r["score"])
                   for r in df.collect())
 
 
-def test_both_strategies_agree_on_real_tables(spark, small_dir):
+def _all_pairs(msgs, index, k):
+    """Every message against every chunk, in plain Python."""
+    idf = {r["term"]: r["idf"] for r in index.vocabulary.collect()}
+    vectors = {(r["path"], r["chunk_pos"]): {} for r in index.chunks.collect()}
+    for r in index.weights.collect():
+        vectors[r["path"], r["chunk_pos"]][r["term"]] = r["weight"]
+    out = []
+    for m in with_term_bag(msgs, "text").collect():
+        own = {t: n * idf[t] for t, n in m["bag"] if t in idf}
+        norm = math.sqrt(sum(w * w for w in own.values())) or 1.0
+        scores = [(-round(sum(w * v.get(t, 0.0) for t, w in own.items()) / norm, 9), *place) for place, v in vectors.items()]
+        out += [(m["msg_id"], rank, path, pos, -score)
+                for rank, (score, path, pos) in enumerate(sorted(scores)[:k], 1)]
+    return sorted(out)
+
+
+@pytest.mark.parametrize("block, depth", [(512, 6), (7, 6), (7, 40)])
+def test_search_finds_what_all_pairs_give(spark, small_dir, monkeypatch, block, depth):
+    monkeypatch.setattr(search, "BLOCK_CHUNKS", block)
+    monkeypatch.setattr(search, "TASK_MESSAGES", 20)
     index = kb.kb_index(spark, small_dir)
     msgs = kb.inbound(spark, small_dir).select("msg_id", "text")
-    matrix = retrieval.search_text(msgs, index, 6, strategy="matrix")
-    join = retrieval.search_text(msgs, index, 6, strategy="join")
-    assert _rows(matrix) == _rows(join)
+    got, wanted = _rows(retrieval.search_text(msgs, index, depth)), _all_pairs(msgs, index, depth)
+    assert [row[:4] for row in got] == [row[:4] for row in wanted]
+    assert all(abs(a[4] - b[4]) < 2e-9 for a, b in zip(got, wanted))
 
 
 def test_no_shared_term_gets_lowest_chunks_at_zero(spark):
     index = _index(spark, ["alpha beta", "gamma delta", "epsilon zeta"])
-    msgs = spark.createDataFrame([(1, "qqq www"), (2, "gamma")], "msg_id long, text string")
-    for strategy in ("matrix", "join"):
-        hits = _rows(retrieval.search_text(msgs, index, 2, strategy=strategy))
-        assert hits[0][:4] == (1, 1, "p00", 0) and hits[0][4] == 0.0
-        assert hits[1][:4] == (1, 2, "p01", 0)
-        assert hits[2][:3] == (2, 1, "p01") and hits[2][4] > 0
+    msgs = spark.createDataFrame([(1, "qqq www"), (2, "gamma"), (3, None), (4, "gamma")], "msg_id long, text string")
+    hits = _rows(retrieval.search_text(msgs, index, 2))
+    assert [h[:3] for h in hits] == [(1, 1, "p00"), (1, 2, "p01"), (2, 1, "p01"), (2, 2, "p00"),
+                                     (3, 1, "p00"), (3, 2, "p01"), (4, 1, "p01"), (4, 2, "p00")]
+    assert [h[4] > 0 for h in hits] == [False, False, True, False, False, False, True, False]
+
+
+def test_blocks_out_of_reach_are_skipped(spark, monkeypatch):
+    monkeypatch.setattr(search, "BLOCK_CHUNKS", 4)
+    index = _index(spark, [f"alpha word{i % 20} word{i % 20}" for i in range(200)])
+    msgs = spark.createDataFrame([(i, 5, 1.0) for i in range(3)], "__id long, term_id int, weight double")
+    blocks = search.chunk_blocks(index.chunks, index.weights)
+    _, more, _ = search.search_rounds(msgs, blocks, 1)
+    assert more.groupBy("__id").count().where(F.col("count") > blocks.select("block").distinct().count() / 3).isEmpty()
 
 
 def test_boost_reranks_only_candidates(spark):

@@ -5,7 +5,7 @@ the same title side by side, and every block is summed up by the highest weight
 of each term in it. The product of a message and that summary is the most any chunk
 of the block can score, so the search
 
-1. scores each message against the one block with the highest bound,
+1. scores each message against the ``FIRST_BLOCKS`` blocks with the highest bounds,
 2. takes the message's k-th score there as its floor, and
 3. scores it against the other blocks only where the bound reaches the floor.
 
@@ -20,21 +20,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.operators.features import tfidf_weights
-from caseflow.session import shared_dir
+from caseflow.session import stored
 
-BLOCK_CHUNKS = 512
-#: Messages that one task scores against a block; a block that more ask for is sent to several tasks.
+BLOCK_CHUNKS = 64
+#: Blocks that stand together in a region. Messages are sent to regions, not to single blocks.
+REGION_BLOCKS = 64
+FIRST_BLOCKS = 4
+#: Messages that one task scores against a region; a region that more ask for is sent to several tasks.
 TASK_MESSAGES = 8192
 #: Scores are compared to nine places, so a bound this far below the floor may still tie with it.
 TIE = 2e-9
 # Matrix cells held at once when a task scores its messages.
 _CELLS = 1 << 22
 
-_HITS = "__id long, block long, path string, chunk_pos int, title string, score double"
+_HITS = "__id long, path string, chunk_pos int, title string, score double"
 
 
 def chunk_blocks(chunks: DataFrame, weights: DataFrame) -> DataFrame:
-    """Index rows ``(block, path, chunk_pos, title, postings)``; chunks without a known term are in no block."""
+    """Index rows ``(region, block, path, chunk_pos, title, postings)``; chunks without a known term are in no block."""
     vectors = weights.groupBy("path", "chunk_pos").agg(F.collect_list(F.struct("term_id", "weight")).alias("postings"))
     buckets = chunks.count() // BLOCK_CHUNKS + 1
     placed = (chunks.select("path", "chunk_pos", "title").join(vectors, ["path", "chunk_pos"])
@@ -42,8 +45,10 @@ def chunk_blocks(chunks: DataFrame, weights: DataFrame) -> DataFrame:
     # A title that many files share fills several blocks.
     parts = placed.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK_CHUNKS).alias("parts"))
     part = F.pmod(F.xxhash64("path", "chunk_pos"), F.col("parts"))
+    regions = buckets // REGION_BLOCKS + 1
+    # The parts of a bucket go to different regions, so that no region is much larger than others.
     return placed.join(parts, "bucket").select(
-        (F.shiftleft("bucket", 32) + part).alias("block"), "path", "chunk_pos", "title", "postings")
+        F.pmod(F.col("bucket") + part, F.lit(regions)).alias("region"), (F.shiftleft("bucket", 32) + part).alias("block"), "path", "chunk_pos", "title", "postings")
 
 
 def _flat(postings):
@@ -70,66 +75,83 @@ def top_k(scores, k: int):
     return rows[place < k], cols[place < k]
 
 
-def _best_of_block(k: int):
-    def best(messages, block):
+def _best_of_region(k: int):
+    def best(messages, chunks):
         import numpy as np
         import pyarrow as pa
 
-        if not len(messages) or not len(block):
-            return pa.table({"__id": pa.array([], pa.int64()), "block": pa.array([], pa.int64()), "path": pa.array([], pa.string()),
-                             "chunk_pos": pa.array([], pa.int32()), "title": pa.array([], pa.string()), "score": pa.array([], pa.float64())})
-        block = block.sort_by([("path", "ascending"), ("chunk_pos", "ascending")])
-        col, term, weight = _flat(block["postings"])
+        chunks = chunks.sort_by([("path", "ascending"), ("chunk_pos", "ascending")])
+        col, term, weight = _flat(chunks["postings"])
         terms, at = np.unique(term, return_inverse=True)
-        matrix = np.zeros((len(terms), len(block)))
-        matrix[at, col] = weight
-        row, term, weight = _flat(messages["postings"])
-        at = np.searchsorted(terms, term).clip(max=len(terms) - 1)
-        known = terms[at] == term
-        row, at, weight = row[known], at[known], weight[known]
-        found = []
-        step = max(1, _CELLS // (len(terms) + len(block)))
+        row, term, value = _flat(messages["postings"])
+        place = np.searchsorted(terms, term).clip(max=max(0, len(terms) - 1))
+        known = terms[place] == term if len(terms) else np.zeros(len(term), bool)
+        row, place, value = row[known], place[known], value[known]
+        asked = messages["blocks"].combine_chunks()
+        asks = np.repeat(np.arange(len(asked)), asked.value_lengths().to_numpy(zero_copy_only=False))
+        wanted, block = asked.flatten().to_numpy(), chunks["block"].to_numpy()
+        tables = {}
+        for b in np.unique(block).tolist():
+            columns = np.flatnonzero(block == b)
+            inside = np.isin(col, columns)
+            matrix = np.zeros((len(terms), len(columns)))
+            matrix[at[inside], np.searchsorted(columns, col[inside])] = weight[inside]
+            tables[b] = columns, matrix, matrix.any(1)
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        step = max(1, _CELLS // max(1, len(chunks)))
+        scores = np.zeros((min(step, len(messages)), len(chunks)))
         for first in range(0, len(messages), step):
-            some = (row >= first) & (row < first + step)
-            query = np.zeros((min(step, len(messages) - first), len(terms)))
-            query[row[some] - first, at[some]] = weight[some]
-            scores = query @ matrix
+            scores[:] = 0
+            a, b = np.searchsorted(asks, [first, first + step])
+            near, blocks = asks[a:b] - first, wanted[a:b]
+            a, b = np.searchsorted(row, [first, first + step])
+            rows, places, values = row[a:b] - first, place[a:b], value[a:b]
+            for number, (columns, matrix, used) in tables.items():
+                asking = np.zeros(step, bool)
+                asking[near[blocks == number]] = True
+                use = np.flatnonzero(asking[rows] & used[places])
+                if len(use):
+                    starts = np.flatnonzero(np.diff(rows[use], prepend=-1))
+                    sums = np.add.reduceat(matrix[places[use]] * values[use, None], starts)
+                    scores[np.ix_(rows[use][starts], columns)] = sums
             r, c = top_k(scores, k)
             found.append((r + first, c, scores[r, c]))
         r, c, score = (np.concatenate(part) for part in zip(*found))
-        hits = block.select(["block", "path", "chunk_pos", "title"]).take(pa.array(c))
+        hits = chunks.select(["path", "chunk_pos", "title"]).take(pa.array(c))
         return hits.add_column(0, "__id", messages["__id"].combine_chunks().take(pa.array(r))).append_column("score", pa.array(score))
 
     return best
 
 
-def _scored(asks: DataFrame, queries: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
-    """The k best chunks of each asked block (``asks`` has ``__id`` and ``block``)."""
-    parts = asks.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / TASK_MESSAGES).cast("int").alias("parts"))
-    messages = (asks.join(queries, "__id").join(parts, "block")
-                .select(F.col("block").alias("asked"), F.pmod(F.xxhash64("__id"), "parts").cast("int").alias("asked_part"), "__id", "postings"))
-    sent = blocks.join(parts, "block").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
-    return (messages.groupBy("asked", "asked_part").cogroup(sent.groupBy("block", "part"))
-            .applyInArrow(_best_of_block(k), _HITS))
+def _scored(asks: DataFrame, queries: DataFrame, chunks: DataFrame, k: int) -> DataFrame:
+    """The k best chunks of each message among its asked blocks (``asks`` has ``__id`` and ``block``), by region."""
+    of_block = chunks.select("block", F.col("region").alias("asked")).distinct()
+    asks = asks.join(of_block, "block").groupBy("asked", "__id").agg(F.collect_list("block").alias("blocks"))
+    parts = asks.groupBy("asked").agg(F.ceil(F.count(F.lit(1)) / TASK_MESSAGES).cast("int").alias("parts"))
+    messages = (asks.join(queries, "__id").join(parts, "asked")
+                .select("asked", F.pmod(F.xxhash64("__id"), "parts").cast("int").alias("asked_part"), "__id", "blocks", "postings"))
+    sent = (chunks.join(parts.select(F.col("asked").alias("region"), "parts"), "region")
+            .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts"))
+    return (messages.groupBy("asked", "asked_part").cogroup(sent.groupBy("region", "part"))
+            .applyInArrow(_best_of_region(k), _HITS))
 
 
-def search_rounds(postings: DataFrame, blocks: DataFrame, k: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Best chunks of each message's most promising block, the other blocks that it has to ask, and all terms by message.
+def search_rounds(queries: DataFrame, blocks: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """Best chunks of each message's most promising blocks, and the other blocks that it has to ask.
 
-    ``postings`` are the messages' weights ``(__id, term_id, weight)``.
+    ``queries`` has a row ``(__id, postings)`` for each message.
     """
-    # The first hits decide what else is asked, so they are kept in the shared folder and never recomputed.
-    shared_dir(postings.sparkSession)
-    queries = postings.groupBy("__id").agg(F.collect_list(F.struct("term_id", "weight")).alias("postings"))
-    highest = (blocks.select("block", F.inline("postings")).groupBy("block", "term_id").agg(F.max("weight").alias("highest")))
-    bounds = (postings.join(highest, "term_id").groupBy("__id", "block")
+    highest = blocks.select("block", F.inline("postings")).groupBy("block", "term_id").agg(F.max("weight").alias("highest"))
+    bounds = (queries.select("__id", F.inline("postings")).join(highest, "term_id").groupBy("__id", "block")
               .agg(F.sum(F.col("weight") * F.col("highest")).alias("bound")))
-    first = bounds.groupBy("__id").agg(F.max(F.struct("bound", "block")).alias("top")).select("__id", "top.block")
-    hits = _scored(first, queries, blocks, k).checkpoint()
-    floor = hits.groupBy("__id").agg(F.first("block").alias("done"), F.when(F.count(F.lit(1)) >= k, F.min("score")).otherwise(0.0).alias("floor"))
-    more = (bounds.join(floor, "__id").where((F.col("block") != F.col("done")) & (F.col("bound") >= F.col("floor") - TIE))
-            .select("__id", "block"))
-    return hits, more, queries
+    asks = stored(bounds.groupBy("__id").agg(F.sort_array(F.collect_list(F.struct("bound", "block")), asc=False).alias("asks")))
+    first = asks.select("__id", F.inline(F.slice("asks", 1, FIRST_BLOCKS)))
+    hits = stored(_scored(first, queries, blocks, k))
+    scores = hits.groupBy("__id").agg(F.sort_array(F.collect_list("score"), asc=False).alias("scores"))
+    floor = scores.select("__id", F.coalesce(F.get("scores", F.lit(k - 1)), F.lit(0.0)).alias("floor"))
+    rest = asks.select("__id", F.slice("asks", FIRST_BLOCKS + 1, F.size("asks")).alias("asks")).join(floor, "__id")
+    more = rest.select("__id", F.inline(F.filter("asks", lambda a: a["bound"] >= F.col("floor") - TIE)))
+    return hits, more.select("__id", "block")
 
 
 def search(messages: DataFrame, chunks: DataFrame, vocabulary: DataFrame, weights: DataFrame, k: int,
@@ -143,9 +165,10 @@ def search(messages: DataFrame, chunks: DataFrame, vocabulary: DataFrame, weight
     asked = messages.select(id_col, F.coalesce(text, F.lit("")).alias("text"))
     texts = asked.groupBy("text").agg(F.min(id_col).alias("__id"))
     key = F.sha2("text", 256).alias("__text")
-    blocks = chunk_blocks(chunks, weights)
-    postings = tfidf_weights(texts, "__id", vocabulary).select("__id", "term_id", "weight")
-    hits, more, queries = search_rounds(postings, blocks, k)
+    blocks = stored(chunk_blocks(chunks, weights))
+    queries = stored(tfidf_weights(texts, "__id", vocabulary).groupBy("__id")
+                     .agg(F.collect_list(F.struct("term_id", "weight")).alias("postings")))
+    hits, more = search_rounds(queries, blocks, k)
     hits = hits.unionByName(_scored(more, queries, blocks, k))
 
     hit = F.struct((-F.round("score", 9)).alias("order"), "path", "chunk_pos", "title", "score")

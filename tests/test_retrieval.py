@@ -59,9 +59,9 @@ def test_no_shared_term_gets_lowest_chunks_at_zero(spark):
 def test_blocks_out_of_reach_are_skipped(spark, monkeypatch):
     monkeypatch.setattr(search, "BLOCK_CHUNKS", 4)
     index = _index(spark, [f"alpha word{i % 20} word{i % 20}" for i in range(200)])
-    msgs = spark.createDataFrame([(i, 5, 1.0) for i in range(3)], "__id long, term_id int, weight double")
+    msgs = spark.createDataFrame([(i, [(5, 1.0)]) for i in range(3)], "__id long, postings array<struct<term_id: int, weight: double>>")
     blocks = search.chunk_blocks(index.chunks, index.weights)
-    _, more, _ = search.search_rounds(msgs, blocks, 1)
+    _, more = search.search_rounds(msgs, blocks, 1)
     assert more.groupBy("__id").count().where(F.col("count") > blocks.select("block").distinct().count() / 3).isEmpty()
 
 

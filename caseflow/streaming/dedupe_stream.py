@@ -1,11 +1,11 @@
 """Continuous keep-first dedupe of the raw export.
 
-Each micro-batch is merged into the clean table: the new version is the
-keep-first dedupe of the previous version together with the batch. Merging
-is idempotent and order-insensitive (the smallest query_id per text wins),
-so a later row with a smaller id replaces the kept row, repeated rows change
-nothing, and a retried batch rewrites the same version. Row counts per batch
-are kept beside it so the dedupe report stays current.
+Spark keeps, for every text, the row with the smallest ``query_id`` and the
+number of rows seen as keyed state. A micro-batch looks up only the texts it
+brings and appends what changed to a log, one folder per batch, so its work does
+not grow with what came before. A row that arrives later with a smaller id replaces
+the kept row, a repeated row only counts, and a batch that runs again rewrites
+its own folder.
 """
 
 from __future__ import annotations
@@ -18,45 +18,38 @@ from pyspark.sql import functions as F
 from caseflow.operators.cleaning import dedupe_exact
 from caseflow.session import shared_dir
 from caseflow.sources.tables import RAW_QUERIES, stream_table, table_path
-from caseflow.streaming import snapshots
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str,
-                key: str = "text", order_by: str = "query_id") -> None:
-    state_root = f"{out_dir}/clean"
-    prev = snapshots.latest_before(spark, state_root, batch_id)
-    combined = batch if prev is None else snapshots.read_version(
-        spark, state_root, prev).unionByName(batch)
-    snapshots.write_version(dedupe_exact(combined, key, order_by), state_root, batch_id)
-    (batch.agg(F.count(F.lit(1)).alias("rows"))
-     .withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").parquet(f"{out_dir}/batch_rows/batch={batch_id:012d}"))
+def _changes(rows: DataFrame, key: str = "text", order_by: str = "query_id") -> DataFrame:
+    """The kept row of each key, and how many rows it had, after every batch that brings the key."""
+    others = [c for c in rows.columns if c not in (key, order_by)]
+    kept = rows.groupBy(key).agg(F.min(F.struct(order_by, *others)).alias("first"), F.count(F.lit(1)).alias("rows"))
+    return kept.select(*[F.col(key if c == key else f"first.{c}").alias(c) for c in rows.columns], "rows")
 
 
 def start(spark: SparkSession, source_path: str, out_dir: str, checkpoint: str,
           max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the stream from a folder (or file) of raw export Parquet."""
     stream = stream_table(spark, source_path, RAW_QUERIES, max_files_per_trigger)
-    writer = (stream.writeStream
-              .foreachBatch(lambda df, bid: merge_batch(spark, df, bid, out_dir))
+    writer = (_changes(stream).writeStream.outputMode("update")
+              .foreachBatch(lambda df, bid: df.write.mode("overwrite").parquet(f"{out_dir}/batch={bid}"))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def clean_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return snapshots.read_latest(spark, f"{out_dir}/clean")
+    """The first row per text of all rows read so far."""
+    return dedupe_exact(spark.read.parquet(out_dir).select([f.name for f in RAW_QUERIES.fields]), "text", "query_id")
 
 
 def current_report(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rows read so far, dropped, share dropped and remaining."""
-    batch_rows = spark.read.parquet(f"{out_dir}/batch_rows")
-    before = batch_rows.agg(F.sum("rows")).collect()[0][0] or 0
-    remaining = clean_table(spark, out_dir).count()
-    dropped = before - remaining
-    return spark.createDataFrame(
-        [(before, dropped, dropped / before if before else None, remaining)],
-        "rows_before bigint, dropped bigint, dropped_share double, remaining bigint")
+    texts = spark.read.parquet(out_dir).groupBy("text").agg(F.max("rows").alias("rows"))
+    total = texts.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows_before"), F.count(F.lit(1)).alias("remaining"))
+    dropped = F.col("rows_before") - F.col("remaining")
+    return total.select("rows_before", dropped.alias("dropped"), F.try_divide(dropped.cast("double"), "rows_before").alias("dropped_share"),
+                        "remaining")
 
 
 def stream_dedupe_queries(spark: SparkSession, data_dir: str) -> DataFrame:

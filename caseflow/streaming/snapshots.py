@@ -10,16 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def _fs(spark: SparkSession, root: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+from caseflow.session import filesystem
 
 
 def versions(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> list[int]:
     """Complete versions below ``root`` (those that hold ``marker``), in increasing order."""
-    fs, path = _fs(spark, root)
+    fs, path = filesystem(spark, root)
     if not fs.exists(path):
         return []
     out = []

@@ -18,7 +18,7 @@ from caseflow.operators import chunking, cleaning, retrieval
 from caseflow.operators.replies import ReplyPhrases, draft_reply as _draft
 from caseflow.plans.labelled import clean_queries
 from caseflow.session import shared_dir
-from caseflow.sources import store
+from caseflow.sources import folders, store
 from caseflow.sources.tables import read_table
 
 
@@ -56,6 +56,18 @@ def run_index_job(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     return out_dir
 
 
+def index_folder(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Index a folder of markdown files: ``(file, chunk_pos, title, text)``.
+
+    Writes the index and its summary below ``out_dir``, and returns the stored chunks.
+    """
+    chunks = chunking.chunk_documents(folders.read_documents(spark, folder), "# ").cache()
+    index = retrieval.build_index(chunks).cache()
+    store.save_index(index, out_dir)
+    retrieval.index_summary(index).write.mode("overwrite").parquet(f"{out_dir}/summary")
+    return store.load_index(spark, out_dir).chunks.withColumnRenamed("path", "file")
+
+
 def kb_chunk_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return kb_index(spark, data_dir).weights.select("path", "chunk_pos", "term",
                                                     "weight")

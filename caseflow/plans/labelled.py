@@ -16,7 +16,7 @@ from caseflow.operators import cleaning, features, sampling
 from caseflow.operators.classify import class_weights as _class_weights
 from caseflow.operators.classify import training_rows
 from caseflow.session import shared_dir
-from caseflow.sources import csv_io
+from caseflow.sources import csv_io, folders
 from caseflow.sources.tables import RAW_QUERIES, read_table
 
 
@@ -51,6 +51,21 @@ def run_dedupe_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
             "labels": f"{out_dir}/label_distribution"}
 
 
+def dedupe_export(spark: SparkSession, export_dir: str, out_dir: str) -> DataFrame:
+    """Clean a CSV export without row ids: the first row of each text, in export order.
+
+    Writes ``clean`` (CSV with a header), ``dedupe_report`` and
+    ``label_distribution`` below ``out_dir`` and returns the clean rows.
+    """
+    rows = folders.read_export(spark, export_dir)
+    clean = cleaning.dedupe_exact(rows, "text", "place").drop("place")
+    csv_io.write_messages(clean, f"{out_dir}/clean")
+    clean = csv_io.read_messages(spark, f"{out_dir}/clean", folders.EXPORT)
+    cleaning.dedupe_report(rows).write.mode("overwrite").parquet(f"{out_dir}/dedupe_report")
+    cleaning.label_distribution(clean).write.mode("overwrite").parquet(f"{out_dir}/label_distribution")
+    return clean
+
+
 def dedupe_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.dedupe_report(raw_queries(spark, data_dir), "text")
 

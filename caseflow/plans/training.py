@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from caseflow.session import shared_dir
 from caseflow.sources import store
 
 MAX_FEATURES = 3000
+#: The served model was trained on the labels before the first date; the second begins the test rows.
+SERVED_UNTIL = datetime(2026, 4, 1, tzinfo=timezone.utc)
+TESTED_FROM = datetime(2026, 6, 1, tzinfo=timezone.utc)
 
 
 def _rows(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
@@ -99,3 +103,38 @@ def train_intent_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame
 def train_sentiment_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = f"{shared_dir(spark)}/sentiment-training-{uuid.uuid4().hex}"
     return run_training_job(spark, data_dir, "sentiment", out)
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Compare a model trained on newer labels with the served one, and serve the better.
+
+    The served model knows the rows before ``SERVED_UNTIL``, the candidate those
+    before ``TESTED_FROM``; both predict the rows from then on. The candidate is
+    served if its macro F1 is higher. Returns one row per model.
+    """
+    root = store_dir or f"{shared_dir(spark)}/intent-models-{uuid.uuid4().hex}"
+    clean = clean_queries(spark, data_dir).cache()
+
+    def rows(condition) -> DataFrame:
+        return classify.training_rows(clean.where(condition), "intent").cache()
+
+    def fit(train: DataFrame) -> str:
+        vocab = features.fit_vocabulary(train, "query_id", "text", MAX_FEATURES).cache()
+        return store.add_version(classify.train_classifier(train, vocab, "text", "label"), root)
+
+    created, test = F.col("created_at"), rows(F.col("created_at") >= F.lit(TESTED_FROM))
+    old_rows, new_rows = rows(created < F.lit(SERVED_UNTIL)), rows(created < F.lit(TESTED_FROM))
+    store.serve(spark, root, fit(old_rows))
+    candidate = fit(new_rows)
+    scores = []
+    for model in (store.load_served(spark, root), store.load_classifier(spark, f"{root}/versions/{candidate}")):
+        tested = test.join(classify.predict(model, test, "query_id", "text", "predicted"), "query_id").cache()
+        right = tested.agg(F.avg((F.col("label") == F.col("predicted")).cast("double"))).first()[0]
+        scores.append((right, metrics.macro_f1(tested, "label", "predicted").first()[0]))
+    better = scores[1][1] is not None and scores[1][1] > scores[0][1]
+    if better:
+        store.serve(spark, root, candidate)
+    n = test.count()
+    return spark.createDataFrame(
+        [("served", old_rows.count(), n, *scores[0], not better), ("candidate", new_rows.count(), n, *scores[1], better)],
+        "model string, train_rows bigint, test_rows bigint, accuracy double, macro_f1 double, serves boolean")

@@ -62,6 +62,12 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def filesystem(spark: SparkSession, root: str):
+    """Hadoop's file system of ``root``, and ``root`` as one of its paths."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write an intermediate table below ``spark.checkpoint.dir`` and read it back.
 

@@ -48,8 +48,11 @@ def write_messages(df: DataFrame, path: str) -> None:
 
 
 def read_messages(spark: SparkSession, path: str,
-                  schema: T.StructType) -> DataFrame:
-    """Read a CSV folder written by ``write_messages`` with ``schema``."""
+                  schema: T.StructType, file: str | None = None) -> DataFrame:
+    """Read a CSV folder written by ``write_messages`` with ``schema``.
+
+    ``file`` names a column to add, with the name of each row's file.
+    """
     opts = dict(_OPTIONS)
     for key in ("quoteAll", "lineSep"):
         opts.pop(key)
@@ -57,4 +60,5 @@ def read_messages(spark: SparkSession, path: str,
     rows = (spark.read.schema(schema).options(**opts)
             .option("multiLine", "true").option("mode", "FAILFAST")
             .option("enforceSchema", "true").csv(path))
-    return _texts(rows, lambda text: F.substring(text, F.lit(2), F.length(text)))
+    texts = _texts(rows, lambda text: F.substring(text, F.lit(2), F.length(text)))
+    return texts.withColumn(file, F.col("_metadata.file_name")) if file else texts

@@ -74,7 +74,14 @@ REPLY_PHRASES = T.StructType([
     T.StructField("phrase", T.StringType()),
 ])
 
+ANSWER_LOG = T.StructType([
+    T.StructField("msg_id", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("answered_at", T.TimestampType()),
+])
+
 SCHEMAS = {
+    "answer_log": ANSWER_LOG,
     "raw_queries": RAW_QUERIES,
     "inbound_messages": INBOUND_MESSAGES,
     "kb_files": KB_FILES,

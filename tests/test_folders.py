@@ -17,7 +17,7 @@ def test_markdown_files_become_documents(spark, tmp_path):
     got = kb.index_folder(spark, str(tmp_path / "kb"), str(tmp_path / "index"))
     assert sorted((r["file"], r["chunk_pos"], r["title"]) for r in got.collect()) == [("Guide 1.md", 0, "A"), ("Guide 1.md", 1, "B"), ("a b/c%20d/x+y #1.md", 0, "P")]
     stored = store.load_index(spark, str(tmp_path / "index"))
-    assert stored.vocabulary.count() > 0 and stored.weights.select("path").distinct().count() == 3
+    assert stored.vocabulary.count() > 0 and stored.weights.select("path").distinct().count() == 2
     assert chunking.chunk_documents(docs, "# ").count() == 3
 
 

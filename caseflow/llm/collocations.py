@@ -32,7 +32,7 @@ from caseflow.llm import scan
 from caseflow.llm.tables import shared_value, stored
 
 #: Bytes of text for one automaton, and for one range of all automata.
-SHARD_BYTES, RANGE_BYTES = 8 << 20, 16 << 20
+SHARD_BYTES, RANGE_BYTES = 4 << 20, 16 << 20
 #: Phrases looked at to place one split point.
 SAMPLES = 64
 #: Parts of a language's phrases that are ranked by themselves first.

@@ -36,10 +36,14 @@ def fit_vocabulary(df: DataFrame, id_col: str, text: str = "text",
     with N all rows, including those without tokens.
     """
     bagged = _bagged(df, id_col, text)
-    n_rows = bagged.count()
     stats = (explode_bag(bagged)
              .groupBy("term")
              .agg(F.sum("n").alias("cf"), F.count(F.lit(1)).alias("df")))
+    return top_terms(stats, bagged.count(), max_features)
+
+
+def top_terms(stats: DataFrame, n_rows: int, max_features: int) -> DataFrame:
+    """The vocabulary from corpus counts ``(term, cf, df)`` over ``n_rows`` rows."""
     top = stats.orderBy(F.desc("cf"), F.asc("term")).limit(max_features)
     # At most max_features rows reach this window.
     by_term = Window.orderBy("term")

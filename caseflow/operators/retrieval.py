@@ -38,15 +38,18 @@ class KbIndex:
 
 def build_index(chunks: DataFrame, max_features: int = 2000) -> KbIndex:
     """Fit a vocabulary on the chunk texts and weight every chunk with it."""
-    keyed = chunks.select("path", "chunk_pos", "title", "text",
-                          F.struct("path", "chunk_pos").alias("__key"))
-    bagged = with_term_bag(keyed.select("__key", "text"), "text", "bag")
-    vocab = fit_vocabulary(bagged, "__key", "text", max_features)
-    weights = tfidf_weights(bagged, "__key", vocab).select(
+    bagged = with_term_bag(chunks.select("path", "chunk_pos", "text"), "text", "bag")
+    vocab = fit_vocabulary(bagged, "path", "text", max_features)
+    return KbIndex(chunks.select("path", "chunk_pos", "title", "text"), vocab,
+                   chunk_vectors(bagged, vocab))
+
+
+def chunk_vectors(bagged: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Unit TF-IDF postings of chunks that carry their term counts as ``bag``."""
+    keyed = bagged.select(F.struct("path", "chunk_pos").alias("__key"), "bag")
+    return tfidf_weights(keyed, "__key", vocabulary).select(
         F.col("__key.path").alias("path"),
         F.col("__key.chunk_pos").alias("chunk_pos"), "term", "term_id", "weight")
-    return KbIndex(chunks.select("path", "chunk_pos", "title", "text"), vocab,
-                   weights)
 
 
 def index_summary(index: KbIndex) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from caseflow.session import filesystem
 
 
-def versions(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> list[int]:
-    """Complete versions below ``root`` (those that hold ``marker``), in increasing order."""
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """Complete versions below ``root``, in increasing order."""
     fs, path = filesystem(spark, root)
     if not fs.exists(path):
         return []
@@ -23,7 +23,7 @@ def versions(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> list[i
     for status in fs.listStatus(path):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("v="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), marker)):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 out.append(int(name[2:]))
     return sorted(out)
 
@@ -32,20 +32,5 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v={version:012d}"
 
 
-def latest_before(spark: SparkSession, root: str, version: int) -> int | None:
-    """The newest complete version strictly older than ``version``."""
-    older = [v for v in versions(spark, root) if v < version]
-    return older[-1] if older else None
-
-
-def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
-    return spark.read.parquet(version_path(root, version))
-
-
-def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
-    vs = versions(spark, root)
-    return read_version(spark, root, vs[-1]) if vs else None
-
-
 def write_version(df: DataFrame, root: str, version: int) -> None:
     df.write.mode("overwrite").parquet(version_path(root, version))

@@ -11,10 +11,11 @@ table are bounded by ``max_features`` times the number of labels.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -196,18 +197,15 @@ def train_classifier(train: DataFrame, vocabulary: DataFrame, text: str = "text"
     return ClassifierModel(labels, vocabulary, coefs)
 
 
-def predict(model: ClassifierModel, df: DataFrame, id_col: str,
-            text: str = "text", out: str = "predicted") -> DataFrame:
-    """Most likely label per row from the coefficient tables.
+def _scored(model: ClassifierModel, df: DataFrame, id_col: str, text: str) -> tuple[DataFrame, list[Column]]:
+    """Rows with the columns that give their score for each label, in the order of the labels.
 
     Score per label: intercept plus the sum of TF-IDF weight times
-    coefficient; a row without a known term keeps the intercepts. The best
-    score wins, ties going to the label first in ascending order (with two
-    labels the second wins only above 0).
+    coefficient; a row without a known term keeps the intercepts. With two
+    labels the first one's score is 0.
     """
     labels = model.labels
-    k = len(labels)
-    scored_labels = labels[1:] if k == 2 else labels
+    scored_labels = labels[1:] if len(labels) == 2 else labels
     coef = model.coefficients
     per_term = (coef.where(F.col("term").isNotNull())
                 .groupBy("term")
@@ -225,27 +223,46 @@ def predict(model: ClassifierModel, df: DataFrame, id_col: str,
                   for j in range(len(scored_labels))])
     sums = contrib.groupBy(id_col).agg(
         *[F.sum(f"__s{j}").alias(f"__s{j}") for j in range(len(scored_labels))])
-    base = df.select(id_col).join(sums, id_col, "left")
-    score_cols = [F.coalesce(F.col(f"__s{j}"), F.lit(0.0)) + F.lit(icpt.get(lab, 0.0))
-                  for j, lab in enumerate(scored_labels)]
-    if k == 2:
-        pred = F.when(score_cols[0] > 0, F.lit(labels[1])).otherwise(F.lit(labels[0]))
-    else:
-        best = F.greatest(*score_cols)
-        pick = F.lit(None).cast("string")
-        for lab, sc in reversed(list(zip(labels, score_cols))):
-            pick = F.when(sc == best, F.lit(lab)).otherwise(pick)
-        pred = pick
-    return base.select(id_col, pred.alias(out))
+    scores = [F.coalesce(F.col(f"__s{j}"), F.lit(0.0)) + F.lit(icpt.get(lab, 0.0))
+              for j, lab in enumerate(scored_labels)]
+    return df.select(id_col).join(sums, id_col, "left"), [F.lit(0.0)] * (len(labels) == 2) + scores
+
+
+def predict(model: ClassifierModel, df: DataFrame, id_col: str,
+            text: str = "text", out: str = "predicted") -> DataFrame:
+    """Most likely label per row; the best score wins, ties going to the label first in ascending order."""
+    rows, scores = _scored(model, df, id_col, text)
+    best = F.greatest(*scores)
+    pick = F.lit(None).cast("string")
+    for lab, score in reversed(list(zip(model.labels, scores))):
+        pick = F.when(score == best, F.lit(lab)).otherwise(pick)
+    return rows.select(id_col, pick.alias(out))
+
+
+def predict_probabilities(model: ClassifierModel, df: DataFrame, id_col: str,
+                          text: str = "text", out: str = "predicted") -> DataFrame:
+    """All labels of a row with their probability ``p``, likeliest first: an array of (label, p)."""
+    rows, scores = _scored(model, df, id_col, text)
+    # The best score is taken off first, so that no exponential overflows.
+    rows = rows.select(id_col, F.array(*scores).alias("__s"), F.greatest(*scores).alias("__best"))
+    rows = rows.withColumn("__e", F.transform("__s", lambda s: F.exp(s - F.col("__best"))))
+    rows = rows.withColumn("__sum", F.aggregate("__e", F.lit(0.0), lambda a, e: a + e))
+    labelled = F.zip_with("__e", F.array(*map(F.lit, model.labels)), lambda e, label: F.struct((-e).alias("order"), label.alias("label")))
+    ranked = F.transform(F.array_sort(labelled), lambda x: F.struct(
+        x["label"].alias("label"), (-x["order"] / F.col("__sum")).alias("p")))
+    return rows.select(id_col, ranked.alias(out))
 
 
 def cross_val_predict(rows: DataFrame, vocabulary: DataFrame | None,
                       id_col: str = "query_id", text: str = "text",
                       label: str = "label", k: int = 5, seed: int = 42,
                       max_features: int = 3000,
-                      refit_vocabulary: bool = False) -> DataFrame:
+                      refit_vocabulary: bool = False,
+                      apply: Callable[..., DataFrame] = predict) -> DataFrame:
     """One out-of-fold prediction per row: ``(id, label, fold, predicted)``.
 
+    ``apply`` is what the fold's model does: ``predict`` or ``predict_probabilities``.
+
     By default one vocabulary fitted on all rows is shared by every fold;
     with ``refit_vocabulary`` each fold fits vocabulary, IDF and class weights
     on its training rows only.
@@ -263,7 +280,7 @@ def cross_val_predict(rows: DataFrame, vocabulary: DataFrame | None,
                                   max_features).cache()
                    if refit_vocabulary else vocabulary)
         model = train_classifier(train, vocab_f, text, label)
-        pred = predict(model, test.select(id_col, text), id_col, text, "predicted")
+        pred = apply(model, test.select(id_col, text), id_col, text, "predicted")
         parts.append(test.select(id_col, label, "fold").join(pred, id_col).cache())
         parts[-1].count()
     out = parts[0]

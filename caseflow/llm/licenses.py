@@ -1,53 +1,45 @@
 """Licence scan of a file tree.
 
-Every line that could be a licence notice is compared with known notices by the
-cosine of their TF-IDF vectors; how rare a word is comes from the whole tree.
-The best match is the file's own licence. A file without one inherits that of
-the licence file in the nearest directory above it.
-
-Only built-in Spark functions are used. The notices and their words are a
+Three parts of a file can tell its licence: the comment it begins with, the whole
+text of a licence file, and single lines such as "All rights reserved.". The first
+two are compared with whole licence texts and standard headers, lines with short
+notices, each by the cosine of their TF-IDF vectors; how rare a word is comes from
+the whole tree. The best match is the file's own licence. A file without one
+inherits that of the licence file in the nearest directory above it.
+
+Only built-in Spark functions are used. The templates and their words are a
 small fixed table; files are only shuffled as paths and matches.
 """
 
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseflow.llm.license_texts import NOTICES, TEXTS
 from caseflow.llm.tables import stored
 
-#: Usual notices and opening sentences of licences.
-NOTICES = [
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "The MIT License (MIT)"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("proprietary", "All rights reserved."),
-]
-#: Least cosine of a line with a notice.
+#: Least cosine of a part of a file with a template.
 MIN_COSINE = 0.7
 
 _LICENSE_FILE = r"(?i)^(licen[cs]e|copying)\b"
+#: Who holds the copyright since when is no part of a licence's wording.
+_HOLDER = r"(?m)^\W*(?:copyright\s+(?:\(c\)|©|\d{4})|\(c\)\s*\d{4}|©)[^\n]*?(?=all rights reserved|$)"
+_COMMENT = r"^\s*(?:#|//|--|;|%|\*|$)"
 
 
 def _terms(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda w: w != "")
 
 
-def _notice_words(notice: str) -> list[str]:
-    return "".join(c if c.isascii() and c.isalnum() else " " for c in notice.lower()).split()
+def _template_words(text: str) -> list[str]:
+    return "".join(c if c.isascii() and c.isalnum() else " " for c in text.lower()).split()
 
 
 def _rarity(files: DataFrame, words: list[str]) -> dict[str, float]:
-    """Inverse document frequency of the notices' words over all files."""
+    """Inverse document frequency of the templates' words over all files."""
     found = F.array_intersect(_terms(F.col("text")), F.array(*map(F.lit, words)))
     rows = files.select(F.explode(F.concat(F.coalesce(found, F.array()), F.array(F.lit(""))))).groupBy("col").count().collect()
     times = {r["col"]: r["count"] for r in rows}
@@ -56,10 +48,10 @@ def _rarity(files: DataFrame, words: list[str]) -> dict[str, float]:
 
 
 def _markers(weights: dict[str, float]) -> set[str]:
-    """The words of a notice of which a line needs at least one to reach ``MIN_COSINE``.
+    """The words of a template of which a text needs at least one to reach ``MIN_COSINE``.
 
-    A line that shares only some words with the notice has at most the length
-    of the notice's unit vector on these as cosine. So the commonest words are
+    A text that shares only some words with the template has at most the length
+    of the template's unit vector on these as cosine. So the commonest words are
     left out as long as that stays too short.
     """
     total, markers = 0.0, set(weights)
@@ -71,34 +63,59 @@ def _markers(weights: dict[str, float]) -> set[str]:
     return markers
 
 
-def match_notices(files: DataFrame) -> DataFrame:
-    """The best notice of each file that has one: (path, license, cosine)."""
-    notices = [(k, name, _notice_words(text)) for k, (name, text) in enumerate(NOTICES)]
-    words = sorted({w for _, _, ws in notices for w in ws})
+def _header(text: Column) -> Column:
+    """The comment that a text begins with; null if there is none."""
+    lines = F.split(text, "\n")
+    code = F.array_position(F.transform(lines, lambda x: ~x.rlike(_COMMENT)), True)
+    first = F.array_join(F.slice(lines, F.lit(1), F.when(code > 0, code - 1).otherwise(F.size(lines)).cast("int")), "\n")
+    return (F.when(text.rlike(r"\A\s*/\*"), F.substring_index(text, "*/", 1)).when(text.rlike(r"\A\s*<!--"), F.substring_index(text, "-->", 1))
+            .when(text.rlike(r"\A\s*(?:#|//|--|;|%)"), first))
+
+
+def _any_of(words: set[str]) -> str:
+    return "(?<![a-z0-9])(?:" + "|".join(sorted(words)) + ")(?![a-z0-9])"
+
+
+def match_licenses(files: DataFrame) -> DataFrame:
+    """The best template of each file that has one: (path, license, cosine).
+
+    A match of a header or a licence file's whole text counts before one of a line.
+    """
+    spark = files.sparkSession
+    templates = [(k, whole, name, _template_words(text))
+                 for k, (whole, (name, text)) in enumerate([(False, n) for n in NOTICES] + [(True, t) for t in TEXTS])]
+    words = sorted({w for *_, ws in templates for w in ws})
     idf = _rarity(files, words)
-    rows, markers = [], set()
-    for k, name, ws in notices:
+    rows, markers = [], {False: set(), True: set()}
+    for k, whole, name, ws in templates:
         norm = math.sqrt(sum((ws.count(w) * idf[w]) ** 2 for w in set(ws)))
         unit = {w: ws.count(w) * idf[w] / norm for w in set(ws)}
-        rows += [(k, name, w, weight) for w, weight in unit.items()]
-        markers |= _markers(unit)
-    weights = F.broadcast(files.sparkSession.createDataFrame(rows, "notice int, license string, word string, weight double"))
-
-    marked = "(?<![a-z0-9])(?:" + "|".join(sorted(markers)) + ")(?![a-z0-9])"
-    lines = stored(files.where(F.lower("text").rlike(marked))
-                   .select("path", F.explode(F.filter(F.split(F.lower("text"), "\n"), lambda x: x.rlike(marked))).alias("line")).distinct())
-    # A notice stands in many files; each wording is compared once.
-    words_of = lines.select("line").distinct().select("line", F.explode(_terms(F.col("line"))).alias("word"))
-    counts = words_of.groupBy("line", "word").agg(F.count("*").alias("n"))
-    rare = reduce(lambda c, w: c.when(F.col("word") == w, F.lit(idf[w])), words, F.when(F.lit(False), F.lit(0.0)))
-    values = counts.withColumn("value", F.col("n") * rare.otherwise(F.lit(max(idf.values()))))
-    length = values.groupBy("line").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
-    dots = values.join(weights, "word").groupBy("line", "notice", "license").agg(F.sum(F.col("value") * F.col("weight")).alias("dot"))
-    cosine = F.round(F.col("dot") / F.col("length"), 9)
-    best = F.max(F.struct("cosine", (-F.col("notice")).alias("first"), "license")).alias("best")
-    matched = (dots.join(length, "line").withColumn("cosine", cosine).where(F.col("cosine") >= MIN_COSINE)
-               .groupBy("line").agg(best))
-    return lines.join(matched, "line").groupBy("path").agg(F.max("best").alias("best")).select("path", "best.license", "best.cosine")
+        rows += [(k, whole, name, w, weight) for w, weight in unit.items()]
+        markers[whole] |= _markers(unit)
+    weights = F.broadcast(spark.createDataFrame(rows, "template int, whole boolean, license string, word string, weight double"))
+    rare = F.broadcast(spark.createDataFrame(list(idf.items()), "word string, idf double"))
+
+    text = F.lower("text")
+    license_file = F.coalesce(F.element_at(F.split("path", "/"), -1).rlike(_LICENSE_FILE), F.lit(False))
+    noticed = (files.where(text.rlike(_any_of(markers[False]))).select("path", F.explode(F.concat(
+        F.split(text, "\n"), F.when(license_file, F.array(F.split(F.trim(text), r"\n\s*\n")[0])).otherwise(F.array()))).alias("part"))
+        .where(F.col("part").rlike(_any_of(markers[False]))).distinct())
+    headed = files.select("path", F.when(license_file, text).otherwise(_header(text)).alias("part"))
+    parts = noticed.withColumn("whole", F.lit(False)).unionByName(
+        headed.where(F.col("part").rlike(_any_of(markers[True]))).withColumn("whole", F.lit(True)))
+    parts = stored(parts.withColumn("part", F.regexp_replace("part", _HOLDER, "")).withColumn("key", F.sha2("part", 256)))
+
+    # The same wording stands in many files; each is compared once.
+    wordings = parts.groupBy("key", "whole").agg(F.min("part").alias("part"))
+    counts = wordings.select("key", "whole", F.explode(_terms(F.col("part"))).alias("word")).groupBy("key", "whole", "word").agg(F.count("*").alias("n"))
+    values = counts.join(rare, "word", "left").withColumn("value", F.col("n") * F.coalesce("idf", F.lit(max(idf.values()))))
+    length = values.groupBy("key", "whole").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
+    dots = values.join(weights, ["word", "whole"]).groupBy("key", "whole", "template", "license").agg(F.sum(F.col("value") * F.col("weight")).alias("dot"))
+    best = F.max(F.struct("whole", "cosine", (-F.col("template")).alias("first"), "license")).alias("best")
+    matched = (dots.join(length, ["key", "whole"]).withColumn("cosine", F.round(F.col("dot") / F.col("length"), 9))
+               .where(F.col("cosine") >= MIN_COSINE).groupBy("key", "whole").agg(best))
+    return (parts.select("path", "key", "whole").join(matched, ["key", "whole"]).groupBy("path").agg(F.max("best").alias("best"))
+            .select("path", "best.license", "best.cosine"))
 
 
 def scan_licenses(files: DataFrame) -> DataFrame:
@@ -112,7 +129,7 @@ def scan_licenses(files: DataFrame) -> DataFrame:
     null path has no directories and no match; rows that share a path share
     their matches.
     """
-    found = stored(match_notices(files.select("path", "text")))
+    found = stored(match_licenses(files.select("path", "text")))
     parts = F.split("path", "/")
     name, above = F.element_at(parts, -1), F.slice(parts, 1, F.size(parts) - 1)
     shared = (found.where(name.rlike(_LICENSE_FILE)).groupBy(F.array_join(above, "/").alias("dir"))

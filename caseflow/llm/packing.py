@@ -54,32 +54,47 @@ def _cut(capacity: int):
     return read
 
 
-def _bits(keys: np.ndarray) -> np.ndarray:
-    """One of 64 bits for each key that occurs twice or more; keys that occur once conflict with nothing."""
+def _bits(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A bit of its own for each of the 64 most frequent keys, and a number for each other one that repeats.
+
+    Bits are 0 and numbers are -1 where they do not apply; keys that occur once conflict with nothing.
+    """
     _, number, times = np.unique(keys, return_inverse=True, return_counts=True)
-    shared = np.cumsum(times > 1) - 1
-    return np.where(times[number] > 1, np.uint64(1) << (shared[number] % 64).astype(np.uint64), np.uint64(0))
+    place = np.empty(len(times), np.int64)
+    place[np.argsort(-times, kind="stable")] = np.arange(len(times))
+    place, shared = place[number], times[number] > 1
+    bits = np.where(shared & (place < 64), np.uint64(1) << (place % 64).astype(np.uint64), np.uint64(0))
+    return bits, np.where(shared & (place >= 64), place, -1)
 
 
 def best_fit(size: np.ndarray, source: np.ndarray, cluster: np.ndarray, capacity: int, per_source: int) -> np.ndarray:
-    """The sequence of each piece. Pieces come longest first; ``source`` and ``cluster`` are bits."""
+    """The sequence of each piece; pieces come longest first.
+
+    Bitmaps hold the frequent sources and clusters of a sequence. The others are
+    counted by sequence, and looked up only for sequences that the bitmaps allow.
+    """
+    (source, rare_source), (cluster, rare_cluster) = _bits(source), _bits(cluster)
+    inside: list[dict[tuple[str, int], int]] = []
     out = np.zeros(len(size), np.int64)
     # Open sequences by room left: the room, the number, the clusters, and the sources there once, twice, ...
     room, number = np.zeros(len(size), np.int64), np.zeros(len(size), np.int64)
     held = np.zeros((per_source + 1, len(size)), np.uint64)
-    n = opened = 0
+    n = 0
     for k in range(len(size)):
+        rare = [(key, most) for key, most in ((("source", int(rare_source[k])), per_source), (("cluster", int(rare_cluster[k])), 1)) if key[1] >= 0]
         at, found = int(np.searchsorted(room[:n], size[k])), -1
         while at < n and found < 0:
             part = slice(at, min(n, at + LOOK))
-            free = ((held[0, part] & cluster[k]) | (held[per_source, part] & source[k])) == 0
-            found = at + int(free.argmax()) if free.any() else -1
+            free = at + np.flatnonzero(((held[0, part] & cluster[k]) | (held[per_source, part] & source[k])) == 0)
+            found = next((int(j) for j in free if all(inside[number[j]].get(key, 0) < most for key, most in rare)), -1)
             at += LOOK
         if found < 0:
-            left, name, marks = capacity - size[k], opened, np.zeros(per_source + 1, np.uint64)
-            opened += 1
+            left, name, marks = capacity - size[k], len(inside), np.zeros(per_source + 1, np.uint64)
+            inside.append({})
         else:
             left, name, marks = room[found] - size[k], number[found], held[:, found].copy()
+        for key, _ in rare:
+            inside[name][key] = inside[name].get(key, 0) + 1
         marks[0] |= cluster[k]
         level = 1 + int(np.count_nonzero(marks[1:] & source[k]))
         if level <= per_source:
@@ -104,10 +119,9 @@ def _pack(capacity: int, per_source: int):
     def pack(table: pa.Table) -> pa.Table:
         table = table.sort_by([("n_words", "descending"), ("cluster", "ascending"), ("piece", "ascending")]).combine_chunks()
         size = table["n_words"].to_numpy()
-        bits = (_bits(table[c].to_numpy()) for c in ("source", "cluster"))
         some = size > 0
         sequence = np.full(len(size), -1)
-        sequence[some] = best_fit(size[some], *(b[some] for b in bits), capacity, per_source)
+        sequence[some] = best_fit(size[some], *(table[c].to_numpy()[some] for c in ("source", "cluster")), capacity, per_source)
         return table.append_column("sequence", pa.array(sequence)).select(
             ["shard", "sequence", "row", "piece", "first_word", "n_words", "text"])
 

@@ -18,7 +18,7 @@ from caseflow.llm.language import fit_languages, identify_languages
 from caseflow.llm.licenses import scan_licenses
 from caseflow.llm.markov import Chain, expected_counts, log_likelihood, score_texts
 from caseflow.llm.mixing import mix_sources
-from caseflow.llm.packing import pack_documents
+from caseflow.llm.packing import best_fit, pack_documents
 from caseflow.llm.quality import judge_quality
 
 LETTERS = {"aa": "etaoinshr", "bb": "zxqvwkjyo"}
@@ -111,6 +111,24 @@ def test_packing_keeps_every_text_and_every_conflict(spark):
         assert sum(300 <= r["doc_id"] < 340 for r in rows) <= 1
 
 
+def test_pieces_go_to_the_tightest_sequence_without_a_conflict():
+    draw = np.random.default_rng(3)
+    size = np.sort(draw.integers(1, 60, 3000))[::-1]
+    # Far more sources and clusters than a bitmap has bits, one of them with a third of all pieces.
+    source, cluster = (np.where(draw.random(3000) < share, 0, draw.integers(1, 400, 3000)) for share in (0.33, 0.02))
+    room, held = [], []
+    for n, s, c, name in zip(size, source, cluster, best_fit(size, source, cluster, 100, 2)):
+        fits = [room[k] for k in range(len(room)) if room[k] >= n and ("c", c) not in held[k] and held[k]["s", s] < 2]
+        if name == len(room):
+            assert not fits
+            room.append(100)
+            held.append(Counter())
+        else:
+            assert room[name] == min(fits)
+        room[name] -= n
+        held[name].update([("s", s), ("c", c)])
+
+
 def test_mix_has_the_target_shares(spark):
     draw = random.Random(2)
     rows = [(k, draw.choice("aaab"), draw.choice(["x", "y", None]), draw.randint(0, 50)) for k in range(4000)]

@@ -8,8 +8,6 @@ stored intent, keyed by ``query_id``) or the inbound messages (keyed by
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +15,7 @@ from caseflow.functions.text import explode_bag, has_visible_char, utc_day, with
 from caseflow.operators import chunking, cleaning, retrieval
 from caseflow.operators.replies import ReplyPhrases, draft_reply as _draft
 from caseflow.plans.labelled import clean_queries
-from caseflow.session import shared_dir
+from caseflow.session import fresh_dir
 from caseflow.sources import folders, store
 from caseflow.sources.tables import read_table
 
@@ -34,7 +32,7 @@ def chunk_subsections(spark: SparkSession, data_dir: str) -> DataFrame:
     return chunking.chunk_subsections(chunk_sections(spark, data_dir))
 
 
-def build_kb_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def kb_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final chunks of the current documents."""
     return chunking.chunk_documents(current_kb_documents(spark, data_dir), "# ")
 
@@ -42,18 +40,20 @@ def build_kb_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def kb_index(spark: SparkSession, data_dir: str,
              max_features: int = 2000) -> retrieval.KbIndex:
     """Chunks, vocabulary and unit chunk vectors, cached for reuse."""
-    chunks = build_kb_index(spark, data_dir).cache()
+    chunks = kb_chunks(spark, data_dir).cache()
     index = retrieval.build_index(chunks, max_features)
     return retrieval.KbIndex(chunks, index.vocabulary.cache(), index.weights.cache())
 
 
-def run_index_job(spark: SparkSession, data_dir: str, out_dir: str) -> str:
-    """Build the index from the current files and store it with its summary."""
-    index = kb_index(spark, data_dir)
+def _store_index(spark: SparkSession, index: retrieval.KbIndex, out_dir: str) -> DataFrame:
     store.save_index(index, out_dir)
-    retrieval.index_summary(index).write.mode("overwrite").parquet(
-        f"{out_dir}/summary")
-    return out_dir
+    retrieval.index_summary(index).write.mode("overwrite").parquet(f"{out_dir}/summary")
+    return store.load_index(spark, out_dir).chunks
+
+
+def build_kb_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the index of the current files and its summary below ``out_dir``; return the stored chunks."""
+    return _store_index(spark, kb_index(spark, data_dir), out_dir or fresh_dir(spark, "kb-index"))
 
 
 def index_folder(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
@@ -62,10 +62,7 @@ def index_folder(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     Writes the index and its summary below ``out_dir``, and returns the stored chunks.
     """
     chunks = chunking.chunk_documents(folders.read_documents(spark, folder), "# ").cache()
-    index = retrieval.build_index(chunks).cache()
-    store.save_index(index, out_dir)
-    retrieval.index_summary(index).write.mode("overwrite").parquet(f"{out_dir}/summary")
-    return store.load_index(spark, out_dir).chunks.withColumnRenamed("path", "file")
+    return _store_index(spark, retrieval.build_index(chunks).cache(), out_dir).withColumnRenamed("path", "file")
 
 
 def kb_chunk_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,11 +93,11 @@ def search_text(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
 
 def save_load_index(spark: SparkSession, data_dir: str,
                     out_dir: str | None = None) -> DataFrame:
-    """Store the index, reload it, and search inbound messages with it."""
-    target = out_dir or f"{shared_dir(spark)}/kb-index-{uuid.uuid4().hex}"
+    """Store the index, reload it in a new session, and search inbound messages with it."""
+    target = out_dir or fresh_dir(spark, "kb-index")
     store.save_index(kb_index(spark, data_dir), target)
-    loaded = store.load_index(spark, target)
-    return retrieval.search_text(inbound(spark, data_dir), loaded, 6, "msg_id", "text")
+    later = spark.newSession()
+    return retrieval.search_text(inbound(later, data_dir), store.load_index(later, target), 6, "msg_id", "text")
 
 
 def boost_by_intent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +123,7 @@ def retrieve_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
-    return retrieval.split_sentences(build_kb_index(spark, data_dir))
+    return retrieval.split_sentences(kb_chunks(spark, data_dir))
 
 
 def _best_sentences(spark: SparkSession, data_dir: str,
@@ -204,7 +201,7 @@ def validate_boost_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     from caseflow.operators.cleaning import encode_labels
     rules = read_table(spark, data_dir, "boost_rules")
     listed = rules.groupBy("intent", "title").agg(F.count(F.lit(1)).alias("listed"))
-    chunk_titles = build_kb_index(spark, data_dir).groupBy("title").agg(
+    chunk_titles = kb_chunks(spark, data_dir).groupBy("title").agg(
         F.count(F.lit(1)).alias("chunks"))
     labels = encode_labels(clean_queries(spark, data_dir), "intent").select(
         F.col("label").alias("intent"), F.lit(True).alias("known"))

@@ -7,15 +7,13 @@ and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.operators import cleaning, features, sampling
 from caseflow.operators.classify import class_weights as _class_weights
 from caseflow.operators.classify import training_rows
-from caseflow.session import shared_dir
+from caseflow.session import fresh_dir
 from caseflow.sources import csv_io, folders
 from caseflow.sources.tables import RAW_QUERIES, read_table
 
@@ -29,26 +27,19 @@ def clean_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.dedupe_exact(raw_queries(spark, data_dir), "text", "query_id")
 
 
-def dedupe_labelled_queries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per distinct exact text, the row with the smallest query_id."""
-    return clean_queries(spark, data_dir)
-
+def dedupe_labelled_queries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the clean training table with its reports, and return it as stored.
 
-def run_dedupe_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
-    """Dedupe the raw export and write the clean table with its reports.
-
-    Writes ``clean`` (Parquet), ``dedupe_report`` and ``label_distribution``
-    below ``out_dir``; rerunning replaces them, so the job is idempotent.
+    Of each distinct exact text the row with the smallest query_id stays.
+    Writes ``clean``, ``dedupe_report`` and ``label_distribution`` below
+    ``out_dir``; rerunning replaces them, so the job is idempotent.
     """
-    clean = clean_queries(spark, data_dir)
-    clean.write.mode("overwrite").parquet(f"{out_dir}/clean")
-    stored = spark.read.parquet(f"{out_dir}/clean")
-    report = cleaning.dedupe_report(raw_queries(spark, data_dir))
-    report.write.mode("overwrite").parquet(f"{out_dir}/dedupe_report")
-    cleaning.label_distribution(stored).write.mode("overwrite").parquet(
-        f"{out_dir}/label_distribution")
-    return {"clean": f"{out_dir}/clean", "report": f"{out_dir}/dedupe_report",
-            "labels": f"{out_dir}/label_distribution"}
+    out_dir = out_dir or fresh_dir(spark, "clean-queries")
+    clean_queries(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/clean")
+    clean = spark.read.parquet(f"{out_dir}/clean")
+    dedupe_report(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/dedupe_report")
+    cleaning.label_distribution(clean).write.mode("overwrite").parquet(f"{out_dir}/label_distribution")
+    return clean
 
 
 def dedupe_export(spark: SparkSession, export_dir: str, out_dir: str) -> DataFrame:
@@ -86,22 +77,19 @@ def folded_twin_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.folded_twin_groups(clean_queries(spark, data_dir))
 
 
-def validate_raw_queries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows per validation outcome over every raw row."""
-    return cleaning.outcome_counts(
-        cleaning.with_row_outcome(raw_queries(spark, data_dir)))
-
-
-def run_validation_job(spark: SparkSession, data_dir: str,
-                       quarantine_path: str) -> DataFrame:
-    """Quarantine failing raw rows; return the valid rows for training."""
-    return cleaning.quarantine_raw_rows(raw_queries(spark, data_dir), quarantine_path)
+def validate_raw_queries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the raw rows that can be trained on to ``out_dir/valid`` and the others, with
+    their reason, to ``out_dir/quarantine``; return how many rows had each outcome."""
+    out_dir = out_dir or fresh_dir(spark, "validated-queries")
+    raw = raw_queries(spark, data_dir)
+    cleaning.quarantine_raw_rows(raw, f"{out_dir}/quarantine").write.mode("overwrite").parquet(f"{out_dir}/valid")
+    return cleaning.outcome_counts(cleaning.with_row_outcome(raw))
 
 
 def csv_export_round_trip(spark: SparkSession, data_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """Write the clean table as CSV and read it back with the declared schema."""
-    target = out_dir or f"{shared_dir(spark)}/csv-export-{uuid.uuid4().hex}"
+    target = out_dir or fresh_dir(spark, "csv-export")
     csv_io.write_messages(clean_queries(spark, data_dir), target)
     return csv_io.read_messages(spark, target, RAW_QUERIES)
 

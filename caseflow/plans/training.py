@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.operators import classify, features, metrics
+from caseflow.operators import classify, cleaning, features, metrics
 from caseflow.plans.kb import inbound
 from caseflow.plans.labelled import clean_queries
-from caseflow.session import shared_dir
+from caseflow.session import fresh_dir
 from caseflow.sources import store
 
 MAX_FEATURES = 3000
@@ -32,9 +31,11 @@ def fit_model(spark: SparkSession, data_dir: str, target: str = "intent",
     return classify.train_classifier(rows, vocab, "text", "label")
 
 
-def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coefficients and intercepts (null term) of the intent model."""
-    return fit_model(spark, data_dir, "intent").coefficients
+def train_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit and store the intent model; return its stored coefficients and intercepts (null term)."""
+    out_dir = out_dir or fresh_dir(spark, "intent-model")
+    store.save_classifier(fit_model(spark, data_dir, "intent"), out_dir)
+    return store.load_classifier(spark, out_dir).coefficients
 
 
 def predict_intent(spark: SparkSession, data_dir: str,
@@ -46,10 +47,11 @@ def predict_intent(spark: SparkSession, data_dir: str,
 
 def save_load_classifier(spark: SparkSession, data_dir: str,
                          out_dir: str | None = None) -> DataFrame:
-    """Save the intent model as tables, reload it and predict inbound messages."""
-    target = out_dir or f"{shared_dir(spark)}/intent-model-{uuid.uuid4().hex}"
+    """Save the intent model as tables, reload it in a new session and predict inbound messages."""
+    target = out_dir or fresh_dir(spark, "intent-model")
     store.save_classifier(fit_model(spark, data_dir, "intent"), target)
-    return predict_intent(spark, data_dir, store.load_classifier(spark, target))
+    later = spark.newSession()
+    return predict_intent(later, data_dir, store.load_classifier(later, target))
 
 
 def cross_val_predict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,10 +60,14 @@ def cross_val_predict(spark: SparkSession, data_dir: str) -> DataFrame:
                                       MAX_FEATURES)
 
 
-def holdout_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_evaluate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the confusion matrix of a held-out fifth, and the order of its labels; return the matrix."""
+    out_dir = out_dir or fresh_dir(spark, "intent-holdout")
     rows = _rows(spark, data_dir, "intent")
     vocab = features.fit_vocabulary(rows, "query_id", "text", MAX_FEATURES).cache()
-    return classify.holdout_confusion(rows, vocab, "query_id", "text", "label")
+    classify.holdout_confusion(rows, vocab, "query_id", "text", "label").write.mode("overwrite").parquet(f"{out_dir}/confusion")
+    cleaning.encode_labels(rows, "label").write.mode("overwrite").parquet(f"{out_dir}/labels")
+    return spark.read.parquet(f"{out_dir}/confusion")
 
 
 def leakage_free_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,12 +102,12 @@ def run_training_job(spark: SparkSession, data_dir: str, target: str,
 
 
 def train_intent_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = f"{shared_dir(spark)}/intent-training-{uuid.uuid4().hex}"
+    out = fresh_dir(spark, "intent-training")
     return run_training_job(spark, data_dir, "intent", out)
 
 
 def train_sentiment_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = f"{shared_dir(spark)}/sentiment-training-{uuid.uuid4().hex}"
+    out = fresh_dir(spark, "sentiment-training")
     return run_training_job(spark, data_dir, "sentiment", out)
 
 
@@ -112,7 +118,7 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, store_dir: str | Non
     before ``TESTED_FROM``; both predict the rows from then on. The candidate is
     served if its macro F1 is higher. Returns one row per model.
     """
-    root = store_dir or f"{shared_dir(spark)}/intent-models-{uuid.uuid4().hex}"
+    root = store_dir or fresh_dir(spark, "intent-models")
     clean = clean_queries(spark, data_dir).cache()
 
     def rows(condition) -> DataFrame:

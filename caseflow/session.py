@@ -62,6 +62,11 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def fresh_dir(spark: SparkSession, name: str) -> str:
+    """A folder below the shared one that no other run uses."""
+    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
 def filesystem(spark: SparkSession, root: str):
     """Hadoop's file system of ``root``, and ``root`` as one of its paths."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)

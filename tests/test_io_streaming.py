@@ -5,6 +5,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from caseflow.operators.cleaning import dedupe_exact
+from caseflow.plans import kb
 from caseflow.sources import csv_io, store
 from caseflow.sources.tables import RAW_QUERIES
 from caseflow.streaming import dedupe_stream
@@ -57,8 +58,6 @@ def test_stream_dedupe_equals_batch_in_any_batches_and_restarts(spark, small_dir
 
 
 def test_index_store_round_trip(spark, small_dir):
-    from caseflow.plans import kb
-
     index = kb.kb_index(spark, small_dir)
     path = os.path.join(_scratch(), "index")
     store.save_index(index, path)
@@ -66,3 +65,11 @@ def test_index_store_round_trip(spark, small_dir):
     loaded = store.load_index(spark, path)
     assert loaded.weights.count() == index.weights.count()
     assert loaded.chunks.count() == index.chunks.count()
+
+
+def test_a_table_of_several_files_is_streamed_whole(spark, small_dir):
+    root = _scratch()
+    raw = spark.read.parquet(f"{small_dir}/raw_queries.parquet")
+    raw.repartition(3).write.parquet(f"{root}/raw_queries.parquet")
+    streamed = dedupe_stream.stream_dedupe_queries(spark, root)
+    assert sorted(map(tuple, streamed.collect()), key=repr) == sorted(map(tuple, dedupe_exact(raw, "text", "query_id").collect()), key=repr)

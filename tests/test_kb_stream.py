@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from caseflow.operators import chunking, retrieval
+from caseflow.plans import kb
 from caseflow.sources.tables import KB_FILES
 from caseflow.streaming import kb_stream
 
@@ -71,3 +72,11 @@ def test_only_changed_texts_are_cut_again(spark):
     changed = spark.read.parquet(f"{root}/out/changes").where(F.col("v") == 1).select("path", "after").collect()
     assert sorted(map(tuple, changed)) == [("2.md", "## New"), ("3.md", None)]
     assert spark.read.parquet(f"{root}/out/chunks").where("v = 1").count() == 1
+
+
+def test_a_table_of_several_files_is_indexed_whole(spark):
+    root = tempfile.mkdtemp(prefix="caseflow-test-")
+    files = spark.createDataFrame(_versions(random.Random(5), 40), KB_FILES)
+    files.repartition(3).write.parquet(f"{root}/kb_files.parquet")
+    columns = "path", "chunk_pos", "title", "text"
+    assert _table(kb_stream.incremental_kb_index(spark, root), *columns) == _table(kb.kb_chunks(spark, root), *columns)

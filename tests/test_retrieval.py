@@ -92,3 +92,20 @@ def test_context_is_as_deep_as_the_largest_top_k(spark):
     titles = {m: [r["title"] for r in sorted(got, key=lambda r: r["rank"]) if r["msg_id"] == m]
               for m in (1, 2)}
     assert titles == {1: ["T20", "T0", "T1", "T2", "T3", "T4", "T5"], 2: ["T0", "T1"]}
+
+
+def test_what_is_stored_does_not_grow_with_the_pairs(spark, monkeypatch):
+    sizes = []
+
+    def counted(df, write=search.stored):
+        out = write(df)
+        lists = [F.size(name) for name, kind in out.dtypes if kind.startswith("array")]
+        sizes.append(out.agg(F.sum(sum(lists, F.lit(1)))).first()[0] or 0)
+        return out
+
+    monkeypatch.setattr(search, "stored", counted)
+    monkeypatch.setattr(search, "BLOCK_CHUNKS", 1)
+    index = _index(spark, [f"alpha word{i}" for i in range(60)])
+    msgs = spark.createDataFrame([(i, f"alpha word{i}") for i in range(40)], "msg_id long, text string")
+    assert {(r["msg_id"], r["path"]) for r in retrieval.search_text(msgs, index, 1).collect()} == {(i, f"p{i:02d}") for i in range(40)}
+    assert sum(sizes) < 40 * 60

@@ -109,3 +109,18 @@ def test_what_is_stored_does_not_grow_with_the_pairs(spark, monkeypatch):
     msgs = spark.createDataFrame([(i, f"alpha word{i}") for i in range(40)], "msg_id long, text string")
     assert {(r["msg_id"], r["path"]) for r in retrieval.search_text(msgs, index, 1).collect()} == {(i, f"p{i:02d}") for i in range(40)}
     assert sum(sizes) < 40 * 60
+
+
+def test_messages_that_differ_in_unknown_words_are_searched_once(spark, monkeypatch):
+    asked = []
+
+    def counted(queries, *others, rounds=search.search_rounds):
+        asked.append(queries.count())
+        return rounds(queries, *others)
+
+    monkeypatch.setattr(search, "search_rounds", counted)
+    index = _index(spark, ["alpha beta", "beta gamma", "alpha"])
+    msgs = spark.createDataFrame([(i, f"alpha unseen{i}") for i in range(20)] + [(20, "gamma"), (21, "unseen"), (22, None)], "msg_id long, text string")
+    best = {r["msg_id"]: r["path"] for r in retrieval.search_text(msgs, index, 2).where("rank = 1").collect()}
+    assert asked == [2]
+    assert best == {i: "p02" for i in range(20)} | {20: "p01", 21: "p00", 22: "p00"}

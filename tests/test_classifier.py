@@ -1,6 +1,6 @@
 import numpy as np
 
-from caseflow.operators import classify, features
+from caseflow.operators import classify, features, logistic
 
 # Made-up labelled messages for the optimiser check.
 TEXTS = [("refund my money please", "refund"), ("refund for the late order", "refund"),
@@ -74,3 +74,16 @@ def test_class_weights_example(spark):
          for _ in range(n)], "label string")
     w = {r.label: r.weight for r in classify.class_weights(rows).collect()}
     assert abs(w["billing"] - 0.418182) < 1e-6 and abs(w["a"] - 1.533333) < 1e-6
+
+
+def test_probabilities_are_computed_once_for_a_newton_step(monkeypatch):
+    rng = np.random.default_rng(3)
+    block = logistic.Block(np.arange(0, 41, 2), rng.integers(0, 6, 40), rng.random(40), rng.integers(0, 3, 20), np.ones(20))
+    calls = []
+    monkeypatch.setattr(logistic, "_logits", lambda *a, logits=logistic._logits: calls.append(1) or logits(*a))
+    summer = logistic.local_summer([block], 3)
+    for W, b in [(rng.random((3, 6)), rng.random(3)) for _ in range(2)]:
+        for U, ub in [(rng.random((3, 6)), rng.random(3)) for _ in range(4)]:
+            got, want = summer("hvp", W, b, U, ub), logistic.block_hess_vec(block, W, b, U, ub, 3)
+            assert all(np.array_equal(x, y) for x, y in zip(got, want))
+    assert len(calls) == 2 + 8

@@ -87,3 +87,20 @@ def test_probabilities_are_computed_once_for_a_newton_step(monkeypatch):
             got, want = summer("hvp", W, b, U, ub), logistic.block_hess_vec(block, W, b, U, ub, 3)
             assert all(np.array_equal(x, y) for x, y in zip(got, want))
     assert len(calls) == 2 + 8
+
+
+def test_distributed_sums_equal_local_ones_and_tokenise_once(spark, monkeypatch):
+    rows = _rows(spark)
+    vocab = features.fit_vocabulary(rows, "query_id", "text", 3000).orderBy("term_id").collect()
+    labels = ["billing", "refund", "technical"]
+    monkeypatch.setattr(classify, "BLOCK_ROWS", 2)
+    blocks = classify.training_blocks(rows, labels, [r.term for r in vocab], [r.idf for r in vocab]).cache()
+    # A pass reads vectors: the blocks hold numbers only, no text or terms.
+    assert {kind for name, kind in blocks.dtypes if name != "nnz"} == {"binary"}
+    local = logistic.local_summer(list(classify._unpacked(blocks.toArrow().to_batches())), 3)
+    spread = classify._distributed_summer(blocks, 3)
+    rng = np.random.default_rng(5)
+    W, b, U, ub = rng.random((3, len(vocab))), rng.random(3), rng.random((3, len(vocab))), rng.random(3)
+    for args in (("grad", W, b), ("hvp", W, b, U, ub)):
+        for got, want in zip(spread(*args), local(*args), strict=True):
+            assert np.allclose(got, want, atol=1e-12)

@@ -104,3 +104,17 @@ def test_distributed_sums_equal_local_ones_and_tokenise_once(spark, monkeypatch)
     for args in (("grad", W, b), ("hvp", W, b, U, ub)):
         for got, want in zip(spread(*args), local(*args), strict=True):
             assert np.allclose(got, want, atol=1e-12)
+
+
+def test_preconditioner_saves_products_and_keeps_the_optimum():
+    rng = np.random.default_rng(7)
+    # Few frequent and many rare terms, as in text.
+    terms = np.minimum(rng.zipf(1.3, (3000, 12)) - 1, 399)
+    block = logistic.Block(np.arange(0, 36001, 12), terms.ravel(), rng.random(36000), terms[:, 0] % 3, np.ones(3000))
+    sums, found = logistic.local_summer([block], 3), []
+    for nearly_inverse in (None, logistic.Preconditioner([block], block.n, 3, 400)):
+        kinds = []
+        solver = logistic.NewtonCG(lambda kind, *a: kinds.append(kind) or sums(kind, *a), 3, 400, nearly_inverse=nearly_inverse)
+        found.append((*solver.solve(), len(kinds)))
+    assert np.abs(found[0][0] - found[1][0]).max() < 1e-8 and np.abs(found[0][1] - found[1][1]).max() < 1e-8
+    assert found[1][2] < found[0][2] / 2

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from caseflow.llm.edit_fingerprints import fingerprint_texts
+from caseflow.llm.edit_fingerprints import fingerprint_texts, link_close
 from caseflow.llm.jobs import mix_documents
 from caseflow.llm.language import fit_languages, identify_languages
 from caseflow.llm.licenses import scan_licenses
@@ -95,6 +95,31 @@ def test_edits_keep_fingerprints_close(spark):
     assert got[30]["near_next"] == 1 and fingerprint_texts(docs.where("false")).collect() == []
 
 
+def test_every_close_fingerprint_is_linked(spark):
+    # Fingerprints made up for the test: the first of a group is often not close to texts that are close to others.
+    draw, rows = np.random.default_rng(3), []
+    for base in draw.integers(0, 256, (4, 64), np.uint8):
+        for _ in range(100):
+            one = base.copy()
+            at = draw.permutation(64)[: draw.integers(4, 12)]
+            one[at] = draw.integers(0, 256, len(at))
+            rows.append(one)
+    rows = [*np.array(rows)[draw.permutation(400)], *[np.arange(64, dtype=np.uint8) + k // 12 * (np.arange(64) < k) for k in (0, 12, 13)]]
+    edge = np.arange(64, dtype=np.uint8) + 100
+    for n in (0, 12):  # spread evenly, twelve changes leave but one band whole
+        other = edge.copy()
+        other[np.arange(n) * 5] += 1
+        rows.append(other)
+    prints = np.array(rows, np.uint8)
+    lowest = np.arange(len(prints))
+    close = (prints[:, None] == prints).mean(2) >= 0.8
+    while (now := np.where(close, lowest, len(prints)).min(1)).tolist() != lowest.tolist():
+        lowest = now
+    docs = spark.createDataFrame([(k, p.tobytes().hex()) for k, p in enumerate(prints)] + [(None, prints[0].tobytes().hex())], "doc_id long, fingerprint string")
+    got = {r["doc_id"]: r["near_id"] for r in link_close(docs).collect()}
+    assert got == {k: None if k == low else low for k, low in enumerate(lowest.tolist())} | {None: None}
+
+
 def test_packing_keeps_every_text_and_every_conflict(spark):
     draw = random.Random(5)
     texts = {k: made_up(k, draw.randint(0, 90)) for k in range(300)} | {300 + k: made_up(7, 30) for k in range(40)} | {400: None, 401: f" {made_up(8, 777)}\n"}

@@ -7,10 +7,12 @@ import re
 
 import pytest
 
+from caseflow.llm import repeated_bytes
 from caseflow.llm.components import components
 from caseflow.llm.near_copies import fewest_matches, find_near_copies
 from caseflow.llm.repeated_bytes import remove_repeated_bytes
 from caseflow.llm.repeated_windows import remove_repeated_windows
+from caseflow.llm.tables import stored
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -60,6 +62,14 @@ def test_repeated_bytes(docs, slice_rows, keep_first):
     assert got == brute_bytes({k + 1: (t or "").encode() for k, t in enumerate(odd_texts())}, 100, keep_first)
 
 
+def test_only_runs_with_a_partner_are_written(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(repeated_bytes, "stored", lambda df: written.append(stored(df)) or written[-1])
+    unlike = [(k, made_up(20 + k, 200)) for k in range(5)]
+    remove_repeated_bytes(spark.createDataFrame(unlike, "doc_id long, text string"), 100).collect()
+    assert sum(df.count() for df in written) == 0
+
+
 def test_cuts_leave_whole_characters(spark):
     # é and è begin with the same byte, which belongs to the repeated string; � is a character of the text itself.
     shared = made_up(6, 60)

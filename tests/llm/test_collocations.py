@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from caseflow.llm import collocations
@@ -92,3 +94,16 @@ def test_tables_without_words(spark):
     kind = "lang string, text string"
     assert mine_phrases(spark.createDataFrame([], kind)).collect() == []
     assert mine_phrases(spark.createDataFrame([("en", None), (None, " ,; ")], kind)).collect() == []
+
+
+def test_few_automata_are_united_at_a_time(monkeypatch):
+    def read(k: int) -> collocations.Automaton:
+        text = f"one two three {k % 7} one two".encode()
+        return collocations.read_texts(pa.array(["aa"]), np.frombuffer(text, np.uint8), np.array([0, len(text)]), 3)
+
+    sizes, united = [], collocations.united
+    want = united([read(k) for k in range(40)])
+    monkeypatch.setattr(collocations, "united", lambda parts: sizes.append(len(parts)) or united(parts))
+    got = collocations.merged(read(k) for k in range(40))
+    assert max(sizes) == collocations.TOGETHER
+    assert got.words.equals(want.words) and got.packed() == want.packed()
